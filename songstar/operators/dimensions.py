@@ -118,11 +118,12 @@ def time_table(
 
     ``weekday`` picks the form: 'name' ('Sunday'), 'from_one' (Sunday = 1) or
     'from_zero' ('0' for Sunday, as text). With ``distinct=False`` there is
-    one row per input row, repeats included. NULL instants give no row.
+    one row per input row, repeats (and NULL instants) included; otherwise
+    NULL instants give no row.
     """
-    t = instants.select(F.col(column).alias("start_time")).where(F.col("start_time").isNotNull())
+    t = instants.select(F.col(column).alias("start_time"))
     if distinct:
-        t = t.distinct()
+        t = t.where(F.col("start_time").isNotNull()).distinct()
     month: Column = F.month("start_time")
     if month_as_text:
         month = month.cast("string")

@@ -54,17 +54,21 @@ def songplays_relational(log: DataFrame, songs: DataFrame, artists: DataFrame) -
     return numbered.select("source_file", "line_no", *SONGPLAY_COLUMNS)
 
 
-def songplays_warehouse(log: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Distinct plays paired with every record of the same title and artist.
+def warehouse_fact_rows(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Distinct plays paired with every record of the same title and artist, without ids.
 
-    Rows missing a user, song or artist id are dropped; ids are 0..n-1.
+    Rows missing a user, song or artist id are dropped.
     """
     plays = play_rows(log)
     matched = match_title_artist(plays, catalog, "inner").where(
         F.col("user_id").isNotNull() & F.col("song_id").isNotNull() & F.col("artist_id").isNotNull()
     )
-    distinct = matched.select(*FACT_ATTRIBUTES).distinct()
-    return number_any_order(distinct, "songplay_id").select(*SONGPLAY_COLUMNS)
+    return matched.select(*FACT_ATTRIBUTES).distinct()
+
+
+def songplays_warehouse(log: DataFrame, catalog: DataFrame, start: int = 0) -> DataFrame:
+    """``warehouse_fact_rows`` numbered start..start+n-1 in no particular order."""
+    return number_any_order(warehouse_fact_rows(log, catalog), "songplay_id", start).select(*SONGPLAY_COLUMNS)
 
 
 def songplays_lake(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
