@@ -48,39 +48,97 @@ def _run(spark: SparkSession, name: str) -> tuple[str, str]:
 
 # --- activity log ---------------------------------------------------------
 
+# DuckDB SQL over the input tables stating the result of song_plays().
+SONG_PLAYS_SQL = """
+SELECT * FROM play_log WHERE page = 'NextSong'
+"""
+
+
 def song_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Song plays of the activity log, all columns unchanged."""
     return filter_plays(read_play_log(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of distinct_play_events().
+FIRST_COPY_OF_EACH_EVENT_SQL = """
+SELECT source_file, line_no, artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page, registration, sessionId, song, status, ts, userAgent, userId FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist, auth, firstName, gender, itemInSession, lastName, length, level, location, method, page, registration, sessionId, song, status, ts, userAgent, userId ORDER BY source_file, line_no) AS rn FROM play_log)
+WHERE rn = 1
+"""
+
+
 def distinct_play_events(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The activity log without events logged twice (first copy kept)."""
     return distinct_events(read_play_log(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of play_start_time().
+PLAY_START_MILLISECOND_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT source_file, line_no, make_timestamp(ts * 1000) AS start_time FROM plays
+"""
+
+
 def play_start_time(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each play's time as a millisecond timestamp (UTC wall clock)."""
     plays = filter_plays(read_play_log(spark, sf_dir))
     return plays.select("source_file", "line_no", epoch_ms_to_timestamp("ts").alias("start_time"))
 
 
+# DuckDB SQL over the input tables stating the result of play_start_second().
+PLAY_START_SECOND_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT source_file, line_no, make_timestamp((ts // 1000) * 1000000) AS start_time FROM plays
+"""
+
+
 def play_start_second(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each play's time truncated to the whole second."""
     plays = filter_plays(read_play_log(spark, sf_dir))
     return plays.select("source_file", "line_no", epoch_ms_to_second("ts").alias("start_time"))
 
 
+# DuckDB SQL over the input tables stating the result of play_date().
+PLAY_UTC_DATE_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT source_file, line_no, CAST(make_timestamp(ts * 1000) AS DATE) AS play_date FROM plays
+"""
+
+
 def play_date(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each play's UTC calendar date."""
     plays = filter_plays(read_play_log(spark, sf_dir))
     return plays.select("source_file", "line_no", epoch_ms_to_timestamp("ts").cast("date").alias("play_date"))
 
 
+# DuckDB SQL over the input tables stating the result of calendar_parts().
+PLAY_INSTANT_CALENDAR_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+, t AS (SELECT DISTINCT make_timestamp(ts * 1000) AS start_time FROM plays WHERE ts IS NOT NULL)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month,
+       CAST(year(start_time) AS INTEGER) AS year, dayname(start_time) AS weekday_name,
+       CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday_from_one,
+       CAST(dayofweek(start_time) AS VARCHAR) AS weekday_from_zero
+FROM t
+"""
+
+
 def calendar_parts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Calendar parts and all weekday forms of every distinct play instant."""
     return dims.calendar_table(play_rows(read_play_log(spark, sf_dir)))
 
 
+# DuckDB SQL over the input tables stating the result of songplay_hash_key().
+PLAY_HASH_KEY_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+, k AS (SELECT source_file, line_no, TRY_CAST(sessionId AS INTEGER) AS session_id, make_timestamp((ts // 1000) * 1000000) AS start_time FROM plays)
+SELECT source_file, line_no, session_id, start_time,
+       md5(CAST(session_id AS VARCHAR) || strftime(start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id
+FROM k
+"""
+
+
 def songplay_hash_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The md5 songplay id of each play, from its session and second."""
     plays = play_rows(read_play_log(spark, sf_dir), whole_seconds=True)
@@ -90,27 +148,69 @@ def songplay_hash_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+# DuckDB SQL over the input tables stating the result of number_plays_by_arrival().
+PLAY_ARRIVAL_NUMBER_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT source_file, line_no, row_number() OVER (ORDER BY source_file, line_no) - 1 AS play_number FROM plays
+"""
+
+
 def number_plays_by_arrival(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plays numbered 0..n-1 in arrival order (file, then line)."""
     plays = filter_plays(read_play_log(spark, sf_dir)).select("source_file", "line_no")
     return number_in_order(plays, list(ARRIVAL_ORDER), "play_number")
 
 
+# DuckDB SQL over the input tables stating the result of late_log_rows().
+LATE_LOG_ROWS_SQL = """
+WITH d AS (
+  SELECT source_file, line_no, CAST(make_timestamp(ts * 1000) AS DATE) AS event_date,
+         TRY_CAST(substr(regexp_extract(source_file, '[^/]*$'), 1, 10) AS DATE) AS file_date
+  FROM play_log)
+SELECT source_file, line_no, event_date, file_date, CAST(date_diff('day', event_date, file_date) AS INTEGER) AS lag_days
+FROM d WHERE event_date < file_date
+"""
+
+
 def late_log_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log rows stored in a later day's file than the day they happened."""
     return late_rows(read_play_log(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of top_songs_by_plays().
+TOP_TEN_SONGS_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+, c AS (SELECT song, artist, count(*) AS plays FROM plays WHERE song IS NOT NULL AND artist IS NOT NULL GROUP BY song, artist),
+r AS (SELECT CAST(row_number() OVER (ORDER BY plays DESC, song, artist) AS INTEGER) AS rank, song, artist, plays FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+
 def top_songs_by_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten most played (song, artist) pairs."""
     return reports.top_songs(read_play_log(spark, sf_dir), 10)
 
 
+# DuckDB SQL over the input tables stating the result of plays_per_hour_level().
+PLAYS_PER_HOUR_AND_LEVEL_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT date_trunc('hour', make_timestamp(ts * 1000)) AS hour_start, level, count(*) AS plays FROM plays GROUP BY ALL
+"""
+
+
 def plays_per_hour_level(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plays per clock hour and level."""
     return reports.plays_per_hour_level(read_play_log(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of daily_active_listeners().
+DAILY_PLAYS_AND_LISTENERS_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS play_date, count(*) AS plays, count(DISTINCT TRY_CAST(userId AS INTEGER)) AS listeners
+FROM plays WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+
 def daily_active_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Plays and distinct listeners per day."""
     return reports.daily_listeners(read_play_log(spark, sf_dir))
@@ -121,36 +221,111 @@ def approx_daily_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.approx_daily_listeners(read_play_log(spark, sf_dir), 0.01)
 
 
+# DuckDB SQL over the input tables stating the result of session_summary().
+SESSION_SUMMARY_SQL = """
+SELECT sessionId AS session_id, make_timestamp(min(ts) * 1000) AS first_time, make_timestamp(max(ts) * 1000) AS last_time,
+       count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT (song, artist)) FILTER (WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL) AS songs
+FROM play_log WHERE sessionId IS NOT NULL GROUP BY sessionId
+"""
+
+
 def session_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per session: first and last time, events, plays and distinct songs."""
     return reports.session_summary(read_play_log(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of user_level_changes().
+USER_LEVEL_CHANGES_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+, o AS (
+  SELECT TRY_CAST(userId AS INTEGER) AS user_id, level,
+         row_number() OVER w AS pos, count(*) OVER (PARTITION BY TRY_CAST(userId AS INTEGER)) AS n,
+         CASE WHEN row_number() OVER w > 1 AND level IS DISTINCT FROM lag(level) OVER w THEN 1 ELSE 0 END AS changed
+  FROM plays WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL
+  WINDOW w AS (PARTITION BY TRY_CAST(userId AS INTEGER) ORDER BY ts ASC NULLS LAST, source_file, line_no))
+SELECT user_id, max(level) FILTER (WHERE pos = 1) AS first_level, max(level) FILTER (WHERE pos = n) AS last_level,
+       CAST(sum(changed) AS INTEGER) AS level_changes
+FROM o GROUP BY user_id
+"""
+
+
 def user_level_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per user: first and last level and the number of level changes."""
     return reports.user_level_changes(read_play_log(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of users_first_seen().
+USERS_FIRST_PLAY_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+, ranked AS (
+  SELECT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level,
+         row_number() OVER (PARTITION BY TRY_CAST(userId AS INTEGER) ORDER BY source_file, line_no) AS rn
+  FROM plays WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL)
+SELECT user_id, first_name, last_name, gender, level FROM ranked WHERE rn = 1
+"""
+
+
 def users_first_seen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Users dimension: each user's first play."""
     return dims.users_first_seen(filter_plays(read_play_log(spark, sf_dir)))
 
 
+# DuckDB SQL over the input tables stating the result of users_distinct().
+DISTINCT_USER_ROWS_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays
+"""
+
+
 def users_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Users dimension: distinct user rows, NULL id kept."""
     return dims.users_distinct(filter_plays(read_play_log(spark, sf_dir)))
 
 
+# DuckDB SQL over the input tables stating the result of preview_star_rows().
+FIVE_LOWEST_USERS_SQL = """
+SELECT * FROM (WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+, ranked AS (
+  SELECT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level,
+         row_number() OVER (PARTITION BY TRY_CAST(userId AS INTEGER) ORDER BY source_file, line_no) AS rn
+  FROM plays WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL)
+SELECT user_id, first_name, last_name, gender, level FROM ranked WHERE rn = 1) ORDER BY user_id LIMIT 5
+"""
+
+
 def preview_star_rows(spark: SparkSession, sf_dir: str, n: int = 5) -> DataFrame:
     """The n users with the lowest user_id from the first-seen users table."""
     return users_first_seen(spark, sf_dir).orderBy("user_id").limit(n)
 
 
+# DuckDB SQL over the input tables stating the result of time_relational().
+PLAY_INSTANTS_WITH_DAY_NAME_SQL = """
+WITH src AS (WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT make_timestamp(ts * 1000) AS start_time FROM plays), t AS (SELECT DISTINCT start_time FROM src WHERE start_time IS NOT NULL)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month, CAST(year(start_time) AS INTEGER) AS year,
+       dayname(start_time) AS weekday
+FROM t
+"""
+
+
 def time_relational(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Time dimension: distinct play instants, weekday as an English name."""
     return dims.time_table(play_rows(read_play_log(spark, sf_dir)), weekday="name")
 
 
+# DuckDB SQL over the input tables stating the result of time_lake().
+PLAY_INSTANTS_WITH_WEEKDAY_FROM_ONE_SQL = """
+WITH src AS (WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT make_timestamp(ts * 1000) AS start_time FROM plays), t AS (SELECT DISTINCT start_time FROM src WHERE start_time IS NOT NULL)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month, CAST(year(start_time) AS INTEGER) AS year,
+       CAST(dayofweek(start_time) + 1 AS INTEGER) AS weekday
+FROM t
+"""
+
+
 def time_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Time dimension: distinct play instants, weekday 1 (Sunday) to 7."""
     return dims.time_table(play_rows(read_play_log(spark, sf_dir)), weekday="from_one")
@@ -158,11 +333,25 @@ def time_lake(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- song catalog ---------------------------------------------------------
 
+# DuckDB SQL over the input tables stating the result of songs_first_seen().
+FIRST_RECORD_PER_SONG_SQL = """
+SELECT song_id, title, artist_id, CAST(year AS INTEGER) AS year, duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, line_no) AS rn
+  FROM song_catalog WHERE song_id IS NOT NULL) WHERE rn = 1
+"""
+
+
 def songs_first_seen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Songs dimension: first record per song_id."""
     return dims.songs_first_seen(read_song_catalog(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of songs_distinct().
+DISTINCT_SONG_ROWS_SQL = """
+SELECT DISTINCT song_id, title, artist_id, CAST(year AS INTEGER) AS year, duration FROM song_catalog
+"""
+
+
 def songs_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Songs dimension: distinct song rows, NULL id kept."""
     return dims.songs_distinct(read_song_catalog(spark, sf_dir))
@@ -173,16 +362,36 @@ def songs_surrogate(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dims.songs_surrogate(read_song_catalog(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of artists_first_seen().
+FIRST_RECORD_PER_ARTIST_SQL = """
+SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY source_file, line_no) AS rn
+  FROM song_catalog WHERE artist_id IS NOT NULL) WHERE rn = 1
+"""
+
+
 def artists_first_seen(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Artists dimension: first record per artist_id."""
     return dims.artists_first_seen(read_song_catalog(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of artists_distinct().
+DISTINCT_ARTIST_ROWS_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude FROM song_catalog
+"""
+
+
 def artists_distinct(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Artists dimension: distinct artist rows, NULL id kept."""
     return dims.artists_distinct(read_song_catalog(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of round_catalog_numbers().
+CATALOG_NUMBERS_AS_DECIMAL_SQL = """
+SELECT source_file, line_no, CAST(duration AS DECIMAL(18,0)) AS duration, CAST(artist_latitude AS DECIMAL(18,0)) AS artist_latitude, CAST(artist_longitude AS DECIMAL(18,0)) AS artist_longitude FROM song_catalog
+"""
+
+
 def round_catalog_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Catalog durations and coordinates rounded to decimal(18,0)."""
     return read_song_catalog(spark, sf_dir).select(
@@ -193,6 +402,12 @@ def round_catalog_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+# DuckDB SQL over the input tables stating the result of write_artists_parquet().
+WRITTEN_ARTISTS_SQL = """
+SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude FROM song_catalog
+"""
+
+
 def write_artists_parquet(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct artists written as Parquet to a new folder and read back."""
     path = join_path(new_run_dir(spark, "artists"), "artists")
@@ -208,6 +423,22 @@ def read_partitioned_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # --- matching and stars ---------------------------------------------------
 
+# DuckDB SQL over the input tables stating the result of first_song_match().
+EXACT_SONG_MATCH_SQL = """
+WITH keys AS (SELECT DISTINCT song, artist, length FROM play_log WHERE page = 'NextSong'), best AS (
+  SELECT s.title, a.name, s.duration, min(s.song_id) AS song_id,
+         arg_min(s.artist_id, s.song_id) AS artist_id
+  FROM (SELECT song_id, title, artist_id, CAST(year AS INTEGER) AS year, duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, line_no) AS rn
+  FROM song_catalog WHERE song_id IS NOT NULL) WHERE rn = 1) s JOIN (SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY source_file, line_no) AS rn
+  FROM song_catalog WHERE artist_id IS NOT NULL) WHERE rn = 1) a ON s.artist_id = a.artist_id
+  GROUP BY s.title, a.name, s.duration)
+SELECT k.song, k.artist, k.length, b.song_id, b.artist_id
+FROM keys k LEFT JOIN best b ON k.song = b.title AND k.artist = b.name AND k.length = b.duration
+"""
+
+
 def first_song_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each distinct played (song, artist, length): the one exactly matching song."""
     catalog = read_song_catalog(spark, sf_dir)
@@ -220,28 +451,111 @@ def refresh_songplays(spark: SparkSession, sf_dir: str) -> DataFrame:
     return songplays_hashed(read_play_log(spark, sf_dir), read_song_catalog(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of artist_play_counts().
+REFRESH_PLAYS_PER_ARTIST_SQL = """
+SELECT artist_id, count(*) AS plays FROM (WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id, TRY_CAST(sessionId AS INTEGER) AS session_id,
+         make_timestamp((ts // 1000) * 1000000) AS start_time
+  FROM play_log WHERE page = 'NextSong')
+SELECT md5(CAST(p.session_id AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       p.start_time, p.user_id, p.level, c.song_id, c.artist_id, p.session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN song_catalog c
+  ON p.song = c.title AND p.artist = c.artist_name
+ AND CAST(p.length AS DECIMAL(18,0)) = CAST(c.duration AS DECIMAL(18,0))
+WHERE p.user_id IS NOT NULL) GROUP BY artist_id
+"""
+
+
 def artist_play_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh fact rows per artist_id (unmatched plays under NULL)."""
     return reports.artist_play_counts(refresh_songplays(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of time_per_fact().
+TIME_ROW_PER_FACT_SQL = """
+WITH src AS (WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id, TRY_CAST(sessionId AS INTEGER) AS session_id,
+         make_timestamp((ts // 1000) * 1000000) AS start_time
+  FROM play_log WHERE page = 'NextSong')
+SELECT md5(CAST(p.session_id AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       p.start_time, p.user_id, p.level, c.song_id, c.artist_id, p.session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN song_catalog c
+  ON p.song = c.title AND p.artist = c.artist_name
+ AND CAST(p.length AS DECIMAL(18,0)) = CAST(c.duration AS DECIMAL(18,0))
+WHERE p.user_id IS NOT NULL), t AS (SELECT start_time FROM src)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS VARCHAR) AS month, CAST(year(start_time) AS INTEGER) AS year,
+       CAST(dayofweek(start_time) AS VARCHAR) AS weekday
+FROM t
+"""
+
+
 def time_per_fact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Time rows of the refresh: one per fact row, month as text, weekday from '0'."""
     return dims.time_table(refresh_songplays(spark, sf_dir), weekday="from_zero", distinct=False, month_as_text=True)
 
 
+# DuckDB SQL over the input tables stating the result of time_warehouse().
+WAREHOUSE_FACT_INSTANTS_SQL = """
+WITH src AS (WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id, TRY_CAST(sessionId AS INTEGER) AS session_id, make_timestamp(ts * 1000) AS start_time
+  FROM play_log WHERE page = 'NextSong')
+SELECT DISTINCT p.start_time, p.user_id, p.level, c.song_id, c.artist_id, p.session_id, p.location, p.userAgent AS user_agent
+FROM plays p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
+WHERE p.user_id IS NOT NULL AND c.song_id IS NOT NULL AND c.artist_id IS NOT NULL), t AS (SELECT DISTINCT start_time FROM src WHERE start_time IS NOT NULL)
+SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_time) AS INTEGER) AS day,
+       CAST(week(start_time) AS INTEGER) AS week, CAST(month(start_time) AS INTEGER) AS month, CAST(year(start_time) AS INTEGER) AS year,
+       CAST(dayofweek(start_time) AS VARCHAR) AS weekday
+FROM t
+"""
+
+
 def time_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Time dimension of the warehouse fact: its distinct instants, weekday from '0'."""
     facts = warehouse_fact_rows(read_play_log(spark, sf_dir), read_song_catalog(spark, sf_dir))
     return dims.time_table(facts, weekday="from_zero")
 
 
+# DuckDB SQL over the input tables stating the result of scheduled_star_refresh().
+REFRESH_SONGPLAYS_SQL = """
+WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id, TRY_CAST(sessionId AS INTEGER) AS session_id,
+         make_timestamp((ts // 1000) * 1000000) AS start_time
+  FROM play_log WHERE page = 'NextSong')
+SELECT md5(CAST(p.session_id AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       p.start_time, p.user_id, p.level, c.song_id, c.artist_id, p.session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN song_catalog c
+  ON p.song = c.title AND p.artist = c.artist_name
+ AND CAST(p.length AS DECIMAL(18,0)) = CAST(c.duration AS DECIMAL(18,0))
+WHERE p.user_id IS NOT NULL
+"""
+
+
 def scheduled_star_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run one scheduled refresh into a new namespace; the songplays rows it appended."""
     root, ns = _run(spark, "refresh")
     return pipeline.refresh_star(spark, read_song_catalog(spark, sf_dir), read_play_log(spark, sf_dir), ns, root)
 
 
+# DuckDB SQL over the input tables stating the result of load_relational_star().
+RELATIONAL_SONGPLAYS_SQL = """
+WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id FROM play_log WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL),
+best AS (
+  SELECT s.title, a.name, s.duration, min(s.song_id) AS song_id,
+         arg_min(s.artist_id, s.song_id) AS artist_id
+  FROM (SELECT song_id, title, artist_id, CAST(year AS INTEGER) AS year, duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, line_no) AS rn
+  FROM song_catalog WHERE song_id IS NOT NULL AND artist_id IS NOT NULL) WHERE rn = 1) s JOIN (SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude FROM (
+  SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY source_file, line_no) AS rn
+  FROM song_catalog WHERE artist_id IS NOT NULL) WHERE rn = 1) a ON s.artist_id = a.artist_id
+  GROUP BY s.title, a.name, s.duration)
+SELECT row_number() OVER (ORDER BY p.source_file, p.line_no) - 1 AS songplay_id, make_timestamp(p.ts * 1000) AS start_time,
+       p.user_id, p.level, b.song_id, b.artist_id, TRY_CAST(p.sessionId AS INTEGER) AS session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN best b ON p.song = b.title AND p.artist = b.name AND p.length = b.duration
+"""
+
+
 def load_relational_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the relational load twice into a new namespace; the stored songplays."""
     root, ns = _run(spark, "relational")
@@ -258,6 +572,24 @@ def load_warehouse_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(t["songplays"])
 
 
+# DuckDB SQL over the input tables stating the result of table_row_counts().
+WAREHOUSE_TABLE_ROW_COUNTS_SQL = """
+WITH facts AS (WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id, TRY_CAST(sessionId AS INTEGER) AS session_id, make_timestamp(ts * 1000) AS start_time
+  FROM play_log WHERE page = 'NextSong')
+SELECT DISTINCT p.start_time, p.user_id, p.level, c.song_id, c.artist_id, p.session_id, p.location, p.userAgent AS user_agent
+FROM plays p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
+WHERE p.user_id IS NOT NULL AND c.song_id IS NOT NULL AND c.artist_id IS NOT NULL), plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT 'staging_events' AS table_name, (SELECT count(*) FROM play_log) AS row_count
+UNION ALL SELECT 'staging_songs', (SELECT count(*) FROM song_catalog)
+UNION ALL SELECT 'songplays', (SELECT count(*) FROM facts)
+UNION ALL SELECT 'users', (SELECT count(*) FROM (SELECT DISTINCT TRY_CAST(userId AS INTEGER), firstName, lastName, gender, level FROM plays WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL))
+UNION ALL SELECT 'songs', (SELECT count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, duration FROM song_catalog WHERE song_id IS NOT NULL))
+UNION ALL SELECT 'artists', (SELECT count(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location, artist_latitude, artist_longitude FROM song_catalog WHERE artist_id IS NOT NULL))
+UNION ALL SELECT 'time', (SELECT count(DISTINCT start_time) FROM facts)
+"""
+
+
 def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts of the seven tables after one warehouse load."""
     root, ns = _run(spark, "warehouse")
@@ -287,6 +619,21 @@ def star_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return qa.star_quality_report(star)
 
 
+# DuckDB SQL over the input tables stating the result of write_clustered_songplays().
+CLUSTERED_SONGPLAYS_SQL = """
+WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id, TRY_CAST(sessionId AS INTEGER) AS session_id,
+         make_timestamp((ts // 1000) * 1000000) AS start_time
+  FROM play_log WHERE page = 'NextSong')
+SELECT md5(CAST(p.session_id AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       p.start_time, p.user_id, p.level, c.song_id, c.artist_id, p.session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN song_catalog c
+  ON p.song = c.title AND p.artist = c.artist_name
+ AND CAST(p.length AS DECIMAL(18,0)) = CAST(c.duration AS DECIMAL(18,0))
+WHERE p.user_id IS NOT NULL
+"""
+
+
 def write_clustered_songplays(spark: SparkSession, sf_dir: str, buckets: int = 8) -> DataFrame:
     """Refresh songplays and time saved bucketed and sorted on start_time; songplays read back."""
     root, ns = _run(spark, "clustered")
@@ -301,6 +648,30 @@ def write_clustered_songplays(spark: SparkSession, sf_dir: str, buckets: int = 8
     return spark.table(f"{ns}.songplays")
 
 
+# DuckDB SQL over the input tables stating the result of append_fact_rows().
+FACT_ROWS_APPENDED_TWICE_SQL = """
+SELECT * FROM (WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id, TRY_CAST(sessionId AS INTEGER) AS session_id,
+         make_timestamp((ts // 1000) * 1000000) AS start_time
+  FROM play_log WHERE page = 'NextSong')
+SELECT md5(CAST(p.session_id AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       p.start_time, p.user_id, p.level, c.song_id, c.artist_id, p.session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN song_catalog c
+  ON p.song = c.title AND p.artist = c.artist_name
+ AND CAST(p.length AS DECIMAL(18,0)) = CAST(c.duration AS DECIMAL(18,0))
+WHERE p.user_id IS NOT NULL) UNION ALL SELECT * FROM (WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id, TRY_CAST(sessionId AS INTEGER) AS session_id,
+         make_timestamp((ts // 1000) * 1000000) AS start_time
+  FROM play_log WHERE page = 'NextSong')
+SELECT md5(CAST(p.session_id AS VARCHAR) || strftime(p.start_time, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
+       p.start_time, p.user_id, p.level, c.song_id, c.artist_id, p.session_id, p.location, p.userAgent AS user_agent
+FROM plays p LEFT JOIN song_catalog c
+  ON p.song = c.title AND p.artist = c.artist_name
+ AND CAST(p.length AS DECIMAL(18,0)) = CAST(c.duration AS DECIMAL(18,0))
+WHERE p.user_id IS NOT NULL)
+"""
+
+
 def append_fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The refresh's songplays appended twice by position to an empty table."""
     root, ns = _run(spark, "append_fact")
@@ -326,6 +697,17 @@ def _users_table(spark: SparkSession, name: str) -> tuple[str, str]:
     return table, root
 
 
+# DuckDB SQL over the input tables stating the result of insert_users_if_absent().
+USERS_INSERTED_IF_ABSENT_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+, ranked AS (
+  SELECT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level,
+         row_number() OVER (PARTITION BY TRY_CAST(userId AS INTEGER) ORDER BY source_file, line_no) AS rn
+  FROM plays WHERE TRY_CAST(userId AS INTEGER) IS NOT NULL)
+SELECT user_id, first_name, last_name, gender, level FROM ranked WHERE rn = 1
+"""
+
+
 def insert_users_if_absent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Users loaded in two batches; stored users are never overwritten."""
     log = read_play_log(spark, sf_dir)
@@ -337,6 +719,14 @@ def insert_users_if_absent(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+# DuckDB SQL over the input tables stating the result of append_users_dimension().
+USERS_APPENDED_TWICE_SQL = """
+SELECT * FROM (WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays) UNION ALL SELECT * FROM (WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays)
+"""
+
+
 def append_users_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct users appended on each of two runs."""
     table, _ = _users_table(spark, "append_users")
@@ -346,6 +736,13 @@ def append_users_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+# DuckDB SQL over the input tables stating the result of replace_users_dimension().
+USERS_AFTER_REPLACE_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
+SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id, firstName AS first_name, lastName AS last_name, gender, level FROM plays
+"""
+
+
 def replace_users_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Users of an earlier run replaced atomically by distinct users of all plays."""
     log = read_play_log(spark, sf_dir)
