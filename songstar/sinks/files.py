@@ -44,15 +44,21 @@ def write_parquet_new(df: DataFrame, path: str) -> None:
 
 
 def write_parquet_partitioned(
-    df: DataFrame, path: str, columns: Sequence[str], mode: str = "errorifexists"
+    df: DataFrame, path: str, columns: Sequence[str], mode: str = "errorifexists",
+    num_tasks: int | None = None,
 ) -> None:
     """Write Parquet partitioned by ``columns`` (one folder per value combination).
 
-    The rows are rebalanced on the partition columns first: adaptive
-    execution gathers a value's rows into few files but splits a value that
-    holds a large share of the data over several tasks.
+    Rows are range-partitioned on the partition columns followed by the other
+    columns. Sampled boundaries give every task a contiguous, similar-sized
+    run of folders, so thousands of small folders are written in parallel
+    and mostly as one file each, while a value holding a large share of the
+    rows is split over several tasks instead of landing in one.
+    ``num_tasks`` defaults to ``spark.sql.shuffle.partitions``.
     """
-    df.hint("rebalance", *columns).write.mode(mode).partitionBy(*columns).parquet(path)
+    n = num_tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = list(columns) + [c for c in df.columns if c not in columns]
+    df.repartitionByRange(n, *order).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
