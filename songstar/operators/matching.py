@@ -67,12 +67,7 @@ def match_title_artist(plays: DataFrame, catalog: DataFrame, how: str = "inner")
     return p.join(c, cond, how).select("p.*", "c.song_id", "c.artist_id")
 
 
-def match_title_artist_rounded(plays: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
-    """Pair each play with every record of the same title, artist name and rounded duration.
-
-    Both lengths are rounded to whole seconds, halves away from zero, as the
-    staging tables store them. A left join keeps unmatched plays with NULL ids.
-    """
+def _rounded_match(plays: DataFrame, catalog: DataFrame):
     p = plays.withColumn("__length", round_to_decimal("length")).alias("p")
     c = catalog.select(
         "title", "artist_name", "song_id", "artist_id",
@@ -83,9 +78,25 @@ def match_title_artist_rounded(plays: DataFrame, catalog: DataFrame, how: str =
         & (F.col("p.artist") == F.col("c.artist_name"))
         & (F.col("p.__length") == F.col("c.__duration"))
     )
+    return p, c, cond
+
+
+def match_title_artist_rounded(plays: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
+    """Pair each play with every record of the same title, artist name and rounded duration.
+
+    Both lengths are rounded to whole seconds, halves away from zero, as the
+    staging tables store them. A left join keeps unmatched plays with NULL ids.
+    """
+    p, c, cond = _rounded_match(plays, catalog)
     return p.join(c, cond, how).select("p.*", "c.song_id", "c.artist_id").drop("__length")
 
 
+def unmatched_rounded(plays: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Plays that no record matches on title, artist name and rounded duration."""
+    p, c, cond = _rounded_match(plays, catalog)
+    return p.join(c, cond, "left_anti").drop("__length")
+
+
 def match_artist_name(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
     """Pair each play with every song of an artist whose stored name equals the play's artist.
 

@@ -18,6 +18,7 @@ from songstar.operators.staging import events_from_staging, stage_events, stage_
 from songstar.schemas import (
     ARTISTS_DDL, HASHED_SONGPLAYS_DDL, SONGS_DDL, STAGING_EVENTS_DDL, STAGING_SONGS_DDL, USERS_DDL,
 )
+from songstar.session import join_path
 from songstar.sinks.tables import append_rows, create_namespace, create_tables, replace_rows
 
 # The refresh stores durations and coordinates as staged; month is text.
@@ -38,7 +39,7 @@ TABLES = {
 
 def create_refresh_tables(spark: SparkSession, namespace: str, root: str) -> dict[str, str]:
     """Create the staging and star tables of the refresh if they are absent."""
-    create_namespace(spark, namespace)
+    create_namespace(spark, namespace, join_path(root, "_catalog"))
     create_tables(spark, namespace, TABLES, root)
     return {name: f"{namespace}.{name}" for name in TABLES}
 

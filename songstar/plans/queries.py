@@ -21,7 +21,7 @@ from songstar.operators import quality as qa
 from songstar.operators import reports
 from songstar.operators.events import ARRIVAL_ORDER, distinct_events, file_date, filter_plays, late_rows
 from songstar.operators.facts import play_rows, songplays_hashed, warehouse_fact_rows
-from songstar.operators.matching import match_first_song
+from songstar.operators.matching import match_first_song, unmatched_rounded
 from songstar.operators.numbering import number_in_order
 from songstar.operators.staging import stage_events, stage_songs
 from songstar.plans import lake, lookups, pipeline, relational, warehouse
@@ -637,7 +637,7 @@ WHERE p.user_id IS NOT NULL
 def write_clustered_songplays(spark: SparkSession, sf_dir: str, buckets: int = 8) -> DataFrame:
     """Refresh songplays and time saved bucketed and sorted on start_time; songplays read back."""
     root, ns = _run(spark, "clustered")
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     facts = refresh_songplays(spark, sf_dir).checkpoint(eager=True)
     time_rows = dims.time_table(facts, weekday="from_zero", distinct=False, month_as_text=True)
     for name, df in (("songplays", facts), ("time", time_rows)):
@@ -675,7 +675,7 @@ WHERE p.user_id IS NOT NULL)
 def append_fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The refresh's songplays appended twice by position to an empty table."""
     root, ns = _run(spark, "append_fact")
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     tb.create_table(spark, f"{ns}.songplays", HASHED_SONGPLAYS_DDL, join_path(root, "songplays"))
     rows = refresh_songplays(spark, sf_dir).checkpoint(eager=True)
     for _ in range(2):
@@ -683,6 +683,37 @@ def append_fact_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(f"{ns}.songplays")
 
 
+# DuckDB SQL over the input tables stating the result of unmatched_song_plays().
+UNMATCHED_PLAYS_PER_SONG_SQL = """
+WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL)
+SELECT p.song, p.artist, count(*) AS plays
+FROM plays p LEFT JOIN song_catalog c
+  ON p.song = c.title AND p.artist = c.artist_name
+ AND CAST(p.length AS DECIMAL(18,0)) = CAST(c.duration AS DECIMAL(18,0))
+WHERE c.title IS NULL
+GROUP BY p.song, p.artist
+"""
+
+
+def unmatched_song_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plays per (song, artist) that the refresh could not match to the catalog."""
+    plays = play_rows(read_play_log(spark, sf_dir), whole_seconds=True).where(F.col("user_id").isNotNull())
+    return reports.unmatched_song_plays(unmatched_rounded(plays, read_song_catalog(spark, sf_dir)))
+
+
+# DuckDB SQL over the input tables stating the result of conflicting_song_records().
+CONFLICTING_SONG_RECORDS_SQL = """
+SELECT song_id, count(DISTINCT (title, artist_id, year, duration)) AS versions, count(*) AS records
+FROM song_catalog WHERE song_id IS NOT NULL
+GROUP BY song_id HAVING count(DISTINCT (title, artist_id, year, duration)) > 1
+"""
+
+
+def conflicting_song_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Song ids whose catalog records disagree (corrected re-issues)."""
+    return reports.conflicting_song_records(read_song_catalog(spark, sf_dir))
+
+
 # --- dimension loads --------------------------------------------------------
 
 def _plays_until(log: DataFrame, last_date: str) -> DataFrame:
@@ -691,7 +722,7 @@ def _plays_until(log: DataFrame, last_date: str) -> DataFrame:
 
 def _users_table(spark: SparkSession, name: str) -> tuple[str, str]:
     root, ns = _run(spark, name)
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     table = f"{ns}.users"
     tb.create_table(spark, table, USERS_DDL, join_path(root, "users"))
     return table, root
@@ -790,7 +821,7 @@ def build_session_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _lookup_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     root, ns = _run(spark, name)
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     extract = csv.play_extract(read_csv_lines(spark, sf_dir))
     for table, build, key, sort in lookups.LOOKUP_TABLES:
         if table == name:
@@ -861,7 +892,7 @@ def lookup_song_listeners(spark: SparkSession, sf_dir: str, song: str | None = N
 def upsert_session_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Session-item rows upserted in two batches of files; the last line per key wins."""
     root, ns = _run(spark, "upsert")
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     table = f"{ns}.song_session"
     tb.create_table(spark, table, SONG_SESSION_DDL, join_path(root, "song_session"))
     extract = csv.play_extract(read_csv_lines(spark, sf_dir))
@@ -879,7 +910,7 @@ def upsert_session_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stage_events_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """CSV exports split at every comma into the events staging table (replaced)."""
     root, ns = _run(spark, "stage_csv")
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     table = f"{ns}.staging_events"
     tb.create_table(spark, table, "source_file string, line_no bigint, " + STAGING_EVENTS_DDL, join_path(root, "staging_events"))
     staged, _ = csv.split_plain(read_csv_lines(spark, sf_dir))
@@ -913,7 +944,7 @@ def invalid_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stage_activity_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log JSON records typed into the events staging table (replaced)."""
     root, ns = _run(spark, "stage_log")
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     table = f"{ns}.staging_events"
     tb.create_table(spark, table, "source_file string, line_no bigint, " + STAGING_EVENTS_DDL, join_path(root, "staging_events"))
     staged, _ = js.staged_events(read_json_lines(spark, sf_dir))
@@ -924,7 +955,7 @@ def stage_activity_log(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stage_song_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Song JSON records typed into the songs staging table (replaced)."""
     root, ns = _run(spark, "stage_songs")
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     table = f"{ns}.staging_songs"
     tb.create_table(spark, table, "source_file string, line_no bigint, " + STAGING_SONGS_DDL, join_path(root, "staging_songs"))
     staged, _ = js.staged_songs(read_json_lines(spark, sf_dir))

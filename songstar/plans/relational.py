@@ -21,6 +21,7 @@ from songstar.schemas import (
     ARTIST_COLUMNS, ARTISTS_DDL, SONG_COLUMNS, SONGPLAY_COLUMNS, SONGPLAYS_DDL, SONGS_DDL,
     TIME_DDL, USER_COLUMNS, USERS_DDL,
 )
+from songstar.session import join_path
 from songstar.sinks.tables import append_rows, create_namespace, create_tables, insert_if_absent, replace_rows
 
 TABLES = {
@@ -38,7 +39,7 @@ def load_relational_star(
     spark: SparkSession, catalog: DataFrame, log: DataFrame, namespace: str, root: str
 ) -> dict[str, str]:
     """Load catalog then log into the star tables of ``namespace`` (created below ``root``)."""
-    create_namespace(spark, namespace)
+    create_namespace(spark, namespace, join_path(root, "_catalog"))
     create_tables(spark, namespace, TABLES, root)
     t = {name: f"{namespace}.{name}" for name in TABLES}
 

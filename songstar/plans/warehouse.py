@@ -20,6 +20,7 @@ from songstar.operators.staging import events_from_staging, stage_events, stage_
 from songstar.schemas import (
     ARTISTS_DDL, SONGPLAYS_DDL, SONGS_DDL, STAGING_EVENTS_DDL, STAGING_SONGS_DDL, TIME_DDL, USERS_DDL,
 )
+from songstar.session import join_path
 from songstar.sinks.tables import append_rows, create_namespace, create_tables
 
 STAGING = {
@@ -40,7 +41,7 @@ def load_warehouse_star(
     spark: SparkSession, catalog: DataFrame, log: DataFrame, namespace: str, root: str
 ) -> dict[str, str]:
     """Stage, load the fact and the dimensions into ``namespace``; returns table names."""
-    create_namespace(spark, namespace)
+    create_namespace(spark, namespace, join_path(root, "_catalog"))
     create_tables(spark, namespace, {**STAGING, **STAR}, root)
     t = {name: f"{namespace}.{name}" for name in COUNTED}
 

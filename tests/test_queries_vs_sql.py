@@ -46,6 +46,8 @@ CASES = [
     (q.replace_users_dimension, q.USERS_AFTER_REPLACE_SQL),
     (q.table_row_counts, q.WAREHOUSE_TABLE_ROW_COUNTS_SQL),
     (q.load_relational_star, q.RELATIONAL_SONGPLAYS_SQL),
+    (q.unmatched_song_plays, q.UNMATCHED_PLAYS_PER_SONG_SQL),
+    (q.conflicting_song_records, q.CONFLICTING_SONG_RECORDS_SQL),
 ]
 
 

@@ -16,7 +16,7 @@ DDL = "k int, v string"
 
 def _table(spark, root, ddl=DDL):
     ns = f"t_{uuid.uuid4().hex[:8]}"
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, os.path.join(root, "_catalog"))
     name = f"{ns}.t"
     tb.create_table(spark, name, ddl, os.path.join(root, "t"))
     return name
@@ -94,7 +94,7 @@ def test_quoted_csv_round_trip_keeps_odd_text(spark, scratch_dir):
 
 def test_bucketed_tables_join_without_a_shuffle(spark, scratch_dir):
     ns = f"b_{uuid.uuid4().hex[:8]}"
-    tb.create_namespace(spark, ns)
+    tb.create_namespace(spark, ns, os.path.join(scratch_dir, "_catalog"))
     left = spark.range(100).select(F.col("id").alias("k"), (F.col("id") * 2).alias("a"))
     right = spark.range(100).select(F.col("id").alias("k"), (F.col("id") * 3).alias("b"))
     tb.save_bucketed(left, f"{ns}.l", 4, ["k"], ["k"], location=os.path.join(scratch_dir, "l"))
