@@ -1,0 +1,51 @@
+"""Generic projections and unions used by the loads."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from songstar.functions import lenient_cast
+
+
+def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
+    """Select, order and rename columns: {source column: output name}."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
+
+
+def project_positional(df: DataFrame, indexes: Sequence[int], names: Sequence[str]) -> DataFrame:
+    """Keep the columns at ``indexes`` (0-based) under ``names``."""
+    if len(indexes) != len(names):
+        raise ValueError("one name per kept position")
+    cols = df.columns
+    return df.select(*[F.col(cols[i]).alias(n) for i, n in zip(indexes, names)])
+
+
+def union_batches(*frames: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, duplicates kept."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def cast_columns(df: DataFrame, schema: T.StructType | str, strict: bool = False) -> DataFrame:
+    """Convert columns to ``schema``'s types by name; missing columns become NULL.
+
+    Empty text becomes NULL first. Leniently (default) a value that does not
+    convert becomes NULL; with ``strict`` it fails the job.
+    """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    out = []
+    for f in schema.fields:
+        if f.name not in df.columns:
+            out.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f.name)
+        if isinstance(df.schema[f.name].dataType, T.StringType) and not isinstance(f.dataType, T.StringType):
+            c = F.nullif(c, F.lit(""))
+        typed = c.cast(f.dataType) if strict else lenient_cast(c, f.dataType.simpleString())
+        out.append(typed.alias(f.name))
+    return df.select(*out)

@@ -71,20 +71,25 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
-def _conform(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Select ``df``'s columns by position under the table's names and types."""
+def _conform(spark: SparkSession, name: str, df: DataFrame | str) -> DataFrame:
+    """Select ``df``'s columns by position under the table's names and types.
+
+    ``df`` may also be the text of a SELECT statement.
+    """
+    if isinstance(df, str):
+        df = spark.sql(df)
     fields = spark.table(name).schema.fields
     if len(fields) != len(df.columns):
         raise ValueError(f"{name} has {len(fields)} columns, the rows have {len(df.columns)}")
     return df.select(*[F.col(c).cast(f.dataType).alias(f.name) for c, f in zip(df.columns, fields)])
 
 
-def append_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
+def append_rows(spark: SparkSession, name: str, df: DataFrame | str) -> None:
     """Append rows, matching columns by position, without reading stored rows."""
     _conform(spark, name, df).write.insertInto(name)
 
 
-def replace_rows(spark: SparkSession, name: str, df: DataFrame) -> None:
+def replace_rows(spark: SparkSession, name: str, df: DataFrame | str) -> None:
     """Replace a table's rows atomically.
 
     The new rows go to a fresh folder next to the current one; only when that
