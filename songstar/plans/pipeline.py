@@ -8,6 +8,8 @@ replacement is atomic, so a failed step leaves the earlier rows in place.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from songstar.operators.dimensions import artists_distinct, songs_distinct, time_table, users_distinct
@@ -67,12 +69,17 @@ def refresh_star(
     append_rows(spark, t["songplays"], batch)
 
     load = replace_rows if replace_dimensions else append_rows
-    load(spark, t["users"], users_distinct(filter_plays(events)))
-    load(spark, t["songs"], songs_distinct(songs_src))
-    load(spark, t["artists"], artists_distinct(songs_src))
-    load(spark, t["time"], time_table(
-        spark.table(t["songplays"]), weekday="from_zero", distinct=False, month_as_text=True
-    ))
+    dimensions = {
+        "users": users_distinct(filter_plays(events)),
+        "songs": songs_distinct(songs_src),
+        "artists": artists_distinct(songs_src),
+        "time": time_table(spark.table(t["songplays"]), weekday="from_zero", distinct=False, month_as_text=True),
+    }
+    # The four loads are independent: submit them together so small jobs
+    # share the executors instead of running one after another.
+    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
+        for done in [pool.submit(load, spark, t[name], rows) for name, rows in dimensions.items()]:
+            done.result()
     if check:
         star = {name: spark.table(t[name]) for name in STAR_TABLE_ORDER}
         raise_on_violations(check_non_empty(star), STAR_TABLE_ORDER)

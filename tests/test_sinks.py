@@ -107,3 +107,18 @@ def test_bucketed_tables_join_without_a_shuffle(spark, scratch_dir):
         assert joined.count() == 100
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_versioned_upsert_replays_and_keeps_the_newest(spark, scratch_dir):
+    from songstar.sinks.versions import read_latest, write_version
+
+    root = os.path.join(scratch_dir, "lookup")
+    schema = "k int, v string, n long"
+    assert read_latest(spark, root, schema, ["k"], ["n"]).count() == 0
+    first = spark.createDataFrame([(1, "a", 1), (1, "b", 2), (2, "c", 1)], schema)
+    write_version(first, root, 0, ["k"], ["n"])
+    second = spark.createDataFrame([(1, "d", 0), (None, "x", 5)], schema)
+    for _ in range(2):  # a replayed batch writes the same version again
+        write_version(second, root, 1, ["k"], ["n"])
+    got = sorted(tuple(r) for r in read_latest(spark, root, schema, ["k"], ["n"]).collect())
+    assert got == [(1, "d"), (2, "c")]
