@@ -642,7 +642,7 @@ def write_clustered_songplays(spark: SparkSession, sf_dir: str, buckets: int = 8
     time_rows = dims.time_table(facts, weekday="from_zero", distinct=False, month_as_text=True)
     for name, df in (("songplays", facts), ("time", time_rows)):
         tb.save_bucketed(
-            df.repartition(buckets, "start_time"), f"{ns}.{name}", buckets, ["start_time"], ["start_time"],
+            df.hint("rebalance", "start_time"), f"{ns}.{name}", buckets, ["start_time"], ["start_time"],
             location=join_path(root, name),
         )
     return spark.table(f"{ns}.songplays")
