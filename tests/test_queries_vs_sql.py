@@ -100,3 +100,33 @@ def test_approx_listeners_within_five_percent(spark, dataset):
     assert approx.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n, (day, approx[day], n)
+
+
+LAKE_PAIRS_SQL = """
+WITH plays AS (
+  SELECT make_timestamp(ts * 1000) AS start_time, TRY_CAST(userId AS INTEGER) AS user_id, level, artist,
+         TRY_CAST(sessionId AS INTEGER) AS session_id, location, userAgent AS user_agent
+  FROM play_log WHERE page = 'NextSong'),
+names AS (SELECT DISTINCT artist_id, artist_name AS name FROM song_catalog WHERE artist_id IS NOT NULL),
+songs AS (SELECT DISTINCT title, artist_id, CAST(year AS INTEGER) AS year, duration FROM song_catalog WHERE artist_id IS NOT NULL)
+SELECT DISTINCT p.start_time, p.user_id, p.level, s.title, s.year, s.duration, s.artist_id, p.session_id,
+       p.location, p.user_agent, CAST(year(p.start_time) AS INTEGER), CAST(month(p.start_time) AS INTEGER)
+FROM plays p JOIN names n ON p.artist = n.name JOIN songs s ON s.artist_id = n.artist_id
+"""
+
+
+def test_lake_star_pairs_plays_with_every_song_of_the_artist(spark, dataset, tmp_path):
+    from songstar.plans import lake
+    from songstar.sources.tables import read_play_log, read_song_catalog
+
+    folder, con = dataset
+    paths = lake.build_lake_star(spark, read_song_catalog(spark, folder), read_play_log(spark, folder), str(tmp_path))
+    facts = lake.read_songplays(spark, paths["songplays"])
+    ids = [r[0] for r in facts.select("songplay_id").collect()]
+    assert len(ids) == len(set(ids))
+    songs = lake.read_songs(spark, paths["songs"]).withColumnRenamed("artist_id", "song_artist")
+    got = facts.join(songs, "song_id").select(
+        "start_time", "user_id", "level", "title", songs["year"], "duration", "artist_id", "session_id",
+        "location", "user_agent", facts["year"], "month",
+    )
+    assert not diff(got.collect(), con.sql(LAKE_PAIRS_SQL).fetchall())
