@@ -207,7 +207,7 @@ def plays_per_hour_level(spark: SparkSession, sf_dir: str) -> DataFrame:
 DAILY_PLAYS_AND_LISTENERS_SQL = """
 WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
 SELECT CAST(make_timestamp(ts * 1000) AS DATE) AS play_date, count(*) AS plays, count(DISTINCT TRY_CAST(userId AS INTEGER)) AS listeners
-FROM plays WHERE ts IS NOT NULL GROUP BY ALL
+FROM plays GROUP BY ALL
 """
 
 
