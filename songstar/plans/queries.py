@@ -23,11 +23,10 @@ from songstar.operators.events import ARRIVAL_ORDER, distinct_events, file_date,
 from songstar.operators.facts import play_rows, songplays_hashed, warehouse_fact_rows
 from songstar.operators.matching import match_first_song, unmatched_rounded
 from songstar.operators.numbering import number_in_order
-from songstar.operators.staging import stage_events, stage_songs
 from songstar.plans import lake, lookups, pipeline, relational, warehouse
 from songstar.schemas import (
-    ARTISTS_DDL, HASHED_SONGPLAYS_DDL, SONG_SESSION_DDL, SONGPLAY_COLUMNS, STAGING_EVENTS_DDL,
-    STAGING_SONGS_DDL, TIME_DDL, USERS_DDL,
+    HASHED_SONGPLAYS_DDL, SONG_SESSION_DDL, SONGPLAY_COLUMNS, STAGING_EVENTS_DDL, STAGING_SONGS_DDL,
+    USERS_DDL,
 )
 from songstar.session import join_path, new_run_dir
 from songstar.sinks import tables as tb

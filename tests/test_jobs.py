@@ -6,7 +6,6 @@ import os
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from songstar.operators import quality as qa
 from songstar.plans import lake, pipeline, relational

@@ -7,7 +7,6 @@ import json
 import struct
 
 import duckdb
-import pytest
 
 from songstar.plans import queries as q
 from songstar.schemas import CSV_EVENT_HEADER, EXTRACT_FIELDS
