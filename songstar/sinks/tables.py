@@ -107,19 +107,19 @@ def replace_rows(spark: SparkSession, name: str, df: DataFrame | str) -> None:
 
 def insert_if_absent(
     spark: SparkSession, name: str, batch: DataFrame, key: Sequence[str], order: Sequence[str],
-) -> DataFrame:
+) -> None:
     """Insert the batch's earliest row per key unless the key is stored already.
 
     Stored rows never change, so repeating a batch inserts nothing. Rows with
-    a NULL key are not inserted. Returns the inserted rows (materialised).
+    a NULL key are not inserted. The stored keys are read and the new rows
+    appended in one job: the table's files are listed when the job is
+    planned, so the rows being added are never read back.
     """
     columns = spark.table(name).columns
     keyed = batch.where(" AND ".join(f"`{k}` IS NOT NULL" for k in key))
     earliest = first_per_key(keyed, list(key), order, [c for c in columns if c not in key])
     stored = spark.table(name).select(*key)
-    new = earliest.join(stored, list(key), "left_anti").select(*columns).checkpoint(eager=True)
-    append_rows(spark, name, new)
-    return new
+    append_rows(spark, name, earliest.join(stored, list(key), "left_anti").select(*columns))
 
 
 def upsert_last_wins(

@@ -54,3 +54,28 @@ def test_no_single_partition_exchange_over_plays(spark):
     folder = data_dir("sf0.001")
     for query in (q.user_level_changes, q.users_first_seen, q.distinct_play_events, q.refresh_songplays):
         assert "SinglePartition" not in _plan(query(spark, folder)), query.__name__
+
+
+def test_results_do_not_depend_on_the_partition_count(spark):
+    folder = data_dir("sf0.01")
+    queries = (q.number_plays_by_arrival, q.users_first_seen, q.user_level_changes, q.first_song_match,
+               q.distinct_play_events, q.top_songs_by_plays)
+    before = {f.__name__: sorted(map(tuple, f(spark, folder).collect()), key=str) for f in queries}
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "262144")
+    try:
+        for f in queries:
+            assert sorted(map(tuple, f(spark, folder).collect()), key=str) == before[f.__name__], f.__name__
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_partition_filter_reaches_the_partitioned_songs(spark, scratch_dir):
+    from songstar.plans import lake
+    from songstar.sources.tables import read_song_catalog
+
+    path = lake.write_songs(read_song_catalog(spark, data_dir("sf0.001")), scratch_dir)
+    songs = lake.read_songs(spark, path).where("year = 2000 AND artist_id = 'AR0'")
+    plan = _plan(songs)
+    assert "PartitionFilters: [isnotnull(year" in plan and "(artist_id" in plan.split("PartitionFilters:", 1)[1].split("]", 1)[0]
