@@ -63,6 +63,7 @@ def test_lake_refuses_to_write_twice(spark, scratch_dir):
 
 
 def test_quality_report_counts_violations(spark):
+    # A made-up star with one violation of each kind.
     star = {
         "songplays": spark.createDataFrame(
             [("x" * 33, None, 1, "S9", "A1"), ("id", None, 2, None, None)],

@@ -57,6 +57,7 @@ LOG = (
 )
 
 
+# Made-up log events for the tests below.
 def _event(f, n, user="10", level="free", ts=1541289600000, song="T", session=7, page="NextSong", item=0):
     return (f, n, "Art", "Logged In", "Ann", "F", item, "Lee", 200.0, level, "City, ST", "PUT", page,
             1.0, session, song, 200, ts, "Agent", user)

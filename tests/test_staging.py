@@ -24,6 +24,7 @@ def _staging(spark, root):
 
 
 def _write(root, name, lines):
+    # Writes made-up input files for the test.
     path = os.path.join(root, "in", name)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
