@@ -64,3 +64,13 @@ def test_a_user_who_switches_level(spark):
     both = users_distinct(log.where("page = 'NextSong'"))
     assert sorted(r["level"] for r in both.collect()) == ["free", "paid"]
     assert check_primary_key("users", both, "user_id").collect()[0]["violations"] == 1
+
+
+def test_json_fields_keep_numbers_as_written_and_nested_values_as_json(spark):
+    from songstar.sources.json_lines import record_fields
+
+    # A made-up landing line with every kind of JSON value.
+    line = '{"a": {}, "b": [], "c": {"d": [1, {"e": 1.50}]}, "f": true, "g": null, "h": "x\\u00e9", "i": 1e3}'
+    df = spark.createDataFrame([("landing/x.json", 0, line), ("landing/x.json", 1, "")], "source_file string, line_no long, line string")
+    got = {r["field"]: r["value"] for r in record_fields(df).collect()}
+    assert got == {"a": "{}", "b": "[]", "c": '{"d":[1,{"e":1.50}]}', "f": "true", "g": None, "h": "xé", "i": "1e3"}
