@@ -122,3 +122,17 @@ def test_versioned_upsert_replays_and_keeps_the_newest(spark, scratch_dir):
         write_version(second, root, 1, ["k"], ["n"])
     got = sorted(tuple(r) for r in read_latest(spark, root, schema, ["k"], ["n"]).collect())
     assert got == [(1, "d"), (2, "c")]
+
+
+def test_create_list_and_drop_tables(spark, scratch_dir):
+    ns = f"c_{uuid.uuid4().hex[:8]}"
+    tb.create_namespace(spark, ns, os.path.join(scratch_dir, "_catalog"))
+    names = tb.create_tables(spark, ns, {"users": "user_id int, level string", "time": "start_time timestamp_ntz"}, scratch_dir)
+    assert names == [f"{ns}.users", f"{ns}.time"]
+    assert sorted(t.name for t in spark.catalog.listTables(ns)) == ["time", "users"]
+    assert spark.table(f"{ns}.users").count() == 0
+    tb.create_tables(spark, ns, {"users": "user_id int, level string"}, scratch_dir)  # already there: kept
+    tb.drop_tables(spark, ns, ["users"])
+    assert [t.name for t in spark.catalog.listTables(ns)] == ["time"]
+    tb.create_namespace(spark, ns, os.path.join(scratch_dir, "_catalog"), reset=True)
+    assert spark.catalog.listTables(ns) == []
