@@ -84,3 +84,21 @@ def test_quality_report_counts_violations(spark):
     assert report[("artists", "not_empty", "")] == 0
     with pytest.raises(ValueError, match="songplays"):
         qa.raise_on_violations(qa.star_quality_report(star), qa.STAR_TABLE_ORDER)
+
+
+def test_lookup_job_answers_the_three_questions(spark, scratch_dir):
+    from songstar.plans import lookups
+    from songstar.sources.tables import read_csv_lines
+
+    lines = read_csv_lines(spark, data_dir("sf0.001"))
+    ns = f"lk_{uuid.uuid4().hex[:8]}"
+    first = lookups.build_session_lookups(spark, lines, ns, scratch_dir)
+    row = spark.table(first["song_playlist_session"]).orderBy("user_id", "session_id", "item_in_session").first()
+    out = lookups.build_session_lookups(
+        spark, lines, ns + "b", os.path.join(scratch_dir, "again"),
+        session_item=(row["session_id"], row["item_in_session"]),
+        user_session=(row["user_id"], row["session_id"]), song=row["song"],
+    )
+    assert out["song_at_session_item"].count() == 1
+    assert out["session_playlist"].first()["position"] == 1
+    assert out["song_listeners"].count() >= 1
