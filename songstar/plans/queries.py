@@ -805,7 +805,7 @@ def cast_extract_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def csv_extract_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The play extract written as one fully quoted CSV file and read back."""
+    """The play extract written as fully quoted CSV and read back."""
     path = join_path(new_run_dir(spark, "extract"), "extract_csv")
     extract = csv.play_extract(read_csv_lines(spark, sf_dir))
     write_quoted_csv(text_columns(extract), path)

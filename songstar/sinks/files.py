@@ -61,11 +61,13 @@ def write_parquet_partitioned(
     df.repartitionByRange(n, *order).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
-def write_quoted_csv(df: DataFrame, path: str, single_file: bool = True) -> None:
-    """Write CSV with a header and every field quoted.
+def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write CSV with a header and every field quoted, into a new folder.
 
-    ``single_file`` produces one data file; the rows are computed in
-    parallel and only the final write runs in one task.
+    Each task writes its own part file, each with the header line, so no
+    task handles the whole extract; reading the folder back skips every
+    part's header. ``single_file`` funnels all rows through one task to
+    produce one file, which only suits small outputs.
     """
     out = df.repartition(1) if single_file else df
     out.write.mode("errorifexists").options(**QUOTED_CSV_WRITE).csv(path)

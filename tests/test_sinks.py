@@ -81,7 +81,7 @@ def test_quoted_csv_round_trip_keeps_odd_text(spark, scratch_dir):
     rows = [("a, b", ' "quoted" ', "", "Ünïcödé 東京"), (" lead", "trail ", None, 'x""y')]
     df = spark.createDataFrame(rows, "a string, b string, c string, d string")
     path = os.path.join(scratch_dir, "extract")
-    write_quoted_csv(df, path)
+    write_quoted_csv(df, path, single_file=True)
     files = [f for f in os.listdir(path) if f.endswith(".csv")]
     assert len(files) == 1
     with open(os.path.join(path, files[0]), encoding="utf-8") as fh:
@@ -90,6 +90,9 @@ def test_quoted_csv_round_trip_keeps_odd_text(spark, scratch_dir):
     back = read_quoted_csv(spark, path, ["a", "b", "c", "d"]).collect()
     # Values, '' and NULL all come back as written.
     assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+    parts = os.path.join(scratch_dir, "parts")
+    write_quoted_csv(df.repartition(2), parts)
+    assert sorted(map(tuple, read_quoted_csv(spark, parts, ["a", "b", "c", "d"]).collect()), key=str) == sorted(rows, key=str)
 
 
 def test_bucketed_tables_join_without_a_shuffle(spark, scratch_dir):
