@@ -8,7 +8,7 @@ replacement is atomic, so a failed step leaves the earlier rows in place.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +17,7 @@ from songstar.operators.events import filter_plays
 from songstar.operators.facts import plays_without_user, songplays_hashed
 from songstar.operators.quality import STAR_TABLE_ORDER, check_non_empty, raise_on_violations
 from songstar.operators.staging import events_from_staging, stage_events, stage_songs
+from songstar.plans.concurrency import run_together
 from songstar.schemas import (
     ARTISTS_DDL, HASHED_SONGPLAYS_DDL, SONGS_DDL, STAGING_EVENTS_DDL, STAGING_SONGS_DDL, USERS_DDL,
 )
@@ -58,8 +59,10 @@ def refresh_star(
 ) -> DataFrame:
     """Run one refresh; returns the rows appended to songplays (materialised)."""
     t = create_refresh_tables(spark, namespace, root)
-    replace_rows(spark, t["staging_events"], stage_events(log))
-    replace_rows(spark, t["staging_songs"], stage_songs(catalog))
+    run_together(
+        partial(replace_rows, spark, t["staging_events"], stage_events(log)),
+        partial(replace_rows, spark, t["staging_songs"], stage_songs(catalog)),
+    )
     events = events_from_staging(spark.table(t["staging_events"]))
     songs_src = spark.table(t["staging_songs"])
 
@@ -75,11 +78,8 @@ def refresh_star(
         "artists": artists_distinct(songs_src),
         "time": time_table(spark.table(t["songplays"]), weekday="from_zero", distinct=False, month_as_text=True),
     }
-    # The four loads are independent: submit them together so small jobs
-    # share the executors instead of running one after another.
-    with ThreadPoolExecutor(max_workers=len(dimensions)) as pool:
-        for done in [pool.submit(load, spark, t[name], rows) for name, rows in dimensions.items()]:
-            done.result()
+    # The four loads are independent.
+    run_together(*[partial(load, spark, t[name], rows) for name, rows in dimensions.items()])
     if check:
         star = {name: spark.table(t[name]) for name in STAR_TABLE_ORDER}
         raise_on_violations(check_non_empty(star), STAR_TABLE_ORDER)

@@ -9,6 +9,8 @@ the one exactly matching stored song.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from songstar.operators.events import ARRIVAL_ORDER, filter_plays
 from songstar.operators.facts import play_rows
 from songstar.operators.matching import match_first_song
 from songstar.operators.numbering import number_in_order
+from songstar.plans.concurrency import run_together
 from songstar.schemas import (
     ARTIST_COLUMNS, ARTISTS_DDL, SONG_COLUMNS, SONGPLAY_COLUMNS, SONGPLAYS_DDL, SONGS_DDL,
     TIME_DDL, USER_COLUMNS, USERS_DDL,
@@ -46,19 +49,24 @@ def load_relational_star(
     # Catalog: records without both ids cannot be stored.
     songs = song_rows(catalog)
     usable = F.col("song_id").isNotNull() & F.col("artist_id").isNotNull()
-    replace_rows(spark, t["quarantined_songs"], songs.where(~usable).select("source_file", "line_no"))
-    insert_if_absent(spark, t["songs"], songs.where(usable).select(*SONG_COLUMNS, *ARRIVAL_ORDER), ["song_id"], ARRIVAL_ORDER)
     artists = artist_rows(catalog).where(F.col("artist_id").isNotNull())
-    insert_if_absent(spark, t["artists"], artists.select(*ARTIST_COLUMNS, *ARRIVAL_ORDER), ["artist_id"], ARRIVAL_ORDER)
-
     # Log: plays without a user number are quarantined.
     plays = play_rows(log)
     kept = plays.where(F.col("user_id").isNotNull())
-    replace_rows(spark, t["quarantined_plays"], plays.where(F.col("user_id").isNull()).select("source_file", "line_no"))
     users = user_rows(filter_plays(log)).where(F.col("user_id").isNotNull())
-    insert_if_absent(spark, t["users"], users.select(*USER_COLUMNS, *ARRIVAL_ORDER), ["user_id"], ARRIVAL_ORDER)
-    instants = time_table(kept, weekday="name")
-    insert_if_absent(spark, t["time"], instants, ["start_time"], ["start_time"])
+    # These loads read only the inputs, not each other, so they run together.
+    run_together(
+        partial(replace_rows, spark, t["quarantined_songs"], songs.where(~usable).select("source_file", "line_no")),
+        partial(insert_if_absent, spark, t["songs"], songs.where(usable).select(*SONG_COLUMNS, *ARRIVAL_ORDER),
+                ["song_id"], ARRIVAL_ORDER),
+        partial(insert_if_absent, spark, t["artists"], artists.select(*ARTIST_COLUMNS, *ARRIVAL_ORDER),
+                ["artist_id"], ARRIVAL_ORDER),
+        partial(replace_rows, spark, t["quarantined_plays"],
+                plays.where(F.col("user_id").isNull()).select("source_file", "line_no")),
+        partial(insert_if_absent, spark, t["users"], users.select(*USER_COLUMNS, *ARRIVAL_ORDER),
+                ["user_id"], ARRIVAL_ORDER),
+        partial(insert_if_absent, spark, t["time"], time_table(kept, weekday="name"), ["start_time"], ["start_time"]),
+    )
 
     stored = spark.table(t["songplays"])
     new = kept.join(stored.select(*ARRIVAL_ORDER), list(ARRIVAL_ORDER), "left_anti")

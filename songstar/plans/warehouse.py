@@ -9,6 +9,8 @@ load appends, as the warehouse's INSERT ... SELECT statements do.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from songstar.operators.events import filter_plays
 from songstar.operators.facts import songplays_warehouse
 from songstar.operators.quality import table_row_counts
 from songstar.operators.staging import events_from_staging, stage_events, stage_songs
+from songstar.plans.concurrency import run_together
 from songstar.schemas import (
     ARTISTS_DDL, SONGPLAYS_DDL, SONGS_DDL, STAGING_EVENTS_DDL, STAGING_SONGS_DDL, TIME_DDL, USERS_DDL,
 )
@@ -45,8 +48,10 @@ def load_warehouse_star(
     create_tables(spark, namespace, {**STAGING, **STAR}, root)
     t = {name: f"{namespace}.{name}" for name in COUNTED}
 
-    append_rows(spark, t["staging_events"], stage_events(log))
-    append_rows(spark, t["staging_songs"], stage_songs(catalog))
+    run_together(
+        partial(append_rows, spark, t["staging_events"], stage_events(log)),
+        partial(append_rows, spark, t["staging_songs"], stage_songs(catalog)),
+    )
     events = events_from_staging(spark.table(t["staging_events"]))
     songs_src = spark.table(t["staging_songs"])
 
@@ -54,10 +59,12 @@ def load_warehouse_star(
     start = stored.agg(F.coalesce(F.max("songplay_id") + 1, F.lit(0))).first()[0]
     append_rows(spark, t["songplays"], songplays_warehouse(events, songs_src, start))
 
-    append_rows(spark, t["users"], users_distinct(filter_plays(events), drop_null_keys=True))
-    append_rows(spark, t["songs"], songs_distinct(songs_src, drop_null_keys=True))
-    append_rows(spark, t["artists"], artists_distinct(songs_src, drop_null_keys=True))
-    append_rows(spark, t["time"], time_table(spark.table(t["songplays"]), weekday="from_zero"))
+    run_together(
+        partial(append_rows, spark, t["users"], users_distinct(filter_plays(events), drop_null_keys=True)),
+        partial(append_rows, spark, t["songs"], songs_distinct(songs_src, drop_null_keys=True)),
+        partial(append_rows, spark, t["artists"], artists_distinct(songs_src, drop_null_keys=True)),
+        partial(append_rows, spark, t["time"], time_table(spark.table(t["songplays"]), weekday="from_zero")),
+    )
     return t
 
 
