@@ -10,7 +10,7 @@ broadcast for a small side from runtime sizes and splits skewed partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songstar.functions import round_to_decimal
@@ -26,34 +26,49 @@ def song_artist_candidates(songs: DataFrame, artists: DataFrame) -> DataFrame:
     return s.join(a, "artist_id").select("title", "name", "duration", "song_id", "artist_id")
 
 
+def exact_number_key(c: Column | str) -> Column:
+    """Text that is equal exactly when two doubles are equal (0.0 and -0.0 alike).
+
+    Grouping and joining on it instead of the double keeps one hash
+    partitioning from the aggregation through the join: Spark wraps floating
+    keys in a normalising expression that otherwise forces a second shuffle.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c == F.lit(0.0), F.lit(0.0)).otherwise(c).cast("string")
+
+
 def match_first_song(
     keys: DataFrame, songs: DataFrame, artists: DataFrame,
     song: str = "song", artist: str = "artist", length: str = "length",
+    length_key: str | None = None,
 ) -> DataFrame:
     """Add song_id and artist_id of the one song matching title, artist name and exact length.
 
     When several songs match, the lowest song_id wins; when none does, or a
     key is NULL, both ids are NULL. Every row of ``keys`` is kept exactly once.
     Candidates are reduced to one row per (title, name, duration) before the
-    join, so the join cannot fan out.
+    join, so the join cannot fan out. ``length_key`` names a column of
+    ``keys`` already holding ``exact_number_key(length)``, so that keys
+    partitioned on it are joined without another shuffle.
     """
     best = (
         song_artist_candidates(songs, artists)
-        .groupBy("title", "name", "duration")
+        .groupBy("title", "name", exact_number_key("duration").alias("duration_key"))
         .agg(F.min(F.struct("song_id", "artist_id")).alias("__best"))
     )
-    k = keys.alias("k")
+    key_column = length_key or "__length_key"
+    k = (keys if length_key else keys.withColumn(key_column, exact_number_key(length))).alias("k")
     b = best.alias("b")
     cond = (
         (F.col(f"k.{song}") == F.col("b.title"))
         & (F.col(f"k.{artist}") == F.col("b.name"))
-        & (F.col(f"k.{length}") == F.col("b.duration"))
+        & (F.col(f"k.{key_column}") == F.col("b.duration_key"))
     )
     return k.join(b, cond, "left").select(
         "k.*",
         F.col("b.__best.song_id").alias("song_id"),
         F.col("b.__best.artist_id").alias("artist_id"),
-    )
+    ).drop(key_column)
 
 
 def match_title_artist(plays: DataFrame, catalog: DataFrame, how: str = "inner") -> DataFrame:

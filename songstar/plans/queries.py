@@ -21,7 +21,7 @@ from songstar.operators import quality as qa
 from songstar.operators import reports
 from songstar.operators.events import ARRIVAL_ORDER, distinct_events, file_date, filter_plays, late_rows
 from songstar.operators.facts import play_rows, songplays_hashed, warehouse_fact_rows
-from songstar.operators.matching import match_first_song, unmatched_rounded
+from songstar.operators.matching import exact_number_key, match_first_song, unmatched_rounded
 from songstar.operators.numbering import number_in_order
 from songstar.plans import lake, lookups, pipeline, relational, warehouse
 from songstar.schemas import (
@@ -441,8 +441,15 @@ FROM keys k LEFT JOIN best b ON k.song = b.title AND k.artist = b.name AND k.len
 def first_song_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each distinct played (song, artist, length): the one exactly matching song."""
     catalog = read_song_catalog(spark, sf_dir)
-    keys = filter_plays(read_play_log(spark, sf_dir)).select("song", "artist", "length").distinct()
-    return match_first_song(keys, dims.songs_first_seen(catalog), dims.artists_first_seen(catalog))
+    # Distinct on the exact text of the length, so the join reuses this shuffle.
+    keys = (
+        filter_plays(read_play_log(spark, sf_dir))
+        .select("song", "artist", "length", exact_number_key("length").alias("__length_key"))
+        .dropDuplicates(["song", "artist", "__length_key"])
+    )
+    return match_first_song(
+        keys, dims.songs_first_seen(catalog), dims.artists_first_seen(catalog), length_key="__length_key"
+    )
 
 
 def refresh_songplays(spark: SparkSession, sf_dir: str) -> DataFrame:
