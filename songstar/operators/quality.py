@@ -190,3 +190,39 @@ def ingest_audit(song_catalog: DataFrame, play_log: DataFrame, csv_lines: DataFr
         F.count_if(data & (F.col("artist") != F.lit(""))).alias("rows_kept"),
     ).select(F.lit("event_data").alias("source"), "*")
     return songs.unionByName(logs).unionByName(events)
+
+
+def audit_folder(
+    spark, root: str, glob: str | None = None, header_lines: int = 0, kept=None,
+) -> DataFrame:
+    """Files, records read and records kept for one folder tree of text files.
+
+    Files are counted from a file listing, so header-only files count too
+    (zero-byte files are skipped by Spark's file scans and do not); records
+    are the lines after each file's ``header_lines``;
+    ``kept`` is a condition on the column ``line`` (default: every record).
+    Returns one row (root, files, rows_read, rows_kept).
+    """
+    from songstar.sources.files import read_text_lines
+
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    if glob:
+        listing = listing.option("pathGlobFilter", glob)
+    none = F.lit(None).cast("long")
+    files = listing.load(root).select("path").agg(
+        F.count(F.lit(1)).alias("files"), none.alias("rows_read"), none.alias("rows_kept")
+    )
+    lines = read_text_lines(spark, root, glob=glob).where(F.col("line_no") >= F.lit(header_lines))
+    keep = kept if kept is not None else F.lit(True)
+    counts = lines.agg(
+        none.alias("files"),
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(F.coalesce(keep, F.lit(False))).alias("rows_kept"),
+    )
+    # Two one-row aggregates folded into one row.
+    return files.unionByName(counts).agg(
+        F.lit(root).alias("source"),
+        F.max("files").alias("files"),
+        F.coalesce(F.max("rows_read"), F.lit(0)).alias("rows_read"),
+        F.coalesce(F.max("rows_kept"), F.lit(0)).alias("rows_kept"),
+    )
