@@ -23,7 +23,14 @@ def work_root(spark: SparkSession) -> str:
     It is the checkpoint folder of the application (``spark.checkpoint.dir``).
     Only a local session without one gets a fresh temporary folder.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # A remote (Spark Connect) session has no SparkContext: use the setting.
+        root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
+        if not root:
+            raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
+        return root.rstrip("/")
     root = sc.getCheckpointDir()
     if not root:
         if not sc.master.startswith("local"):
