@@ -573,6 +573,17 @@ def load_relational_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(t["songplays"]).select(*SONGPLAY_COLUMNS)
 
 
+# DuckDB SQL over the input tables stating the rows of load_warehouse_star()
+# without songplay_id, whose values (0..n-1) may come in any order.
+WAREHOUSE_SONGPLAYS_WITHOUT_IDS_SQL = """
+WITH plays AS (
+  SELECT *, TRY_CAST(userId AS INTEGER) AS user_id, TRY_CAST(sessionId AS INTEGER) AS session_id, make_timestamp(ts * 1000) AS start_time
+  FROM play_log WHERE page = 'NextSong')
+SELECT DISTINCT p.start_time, p.user_id, p.level, c.song_id, c.artist_id, p.session_id, p.location, p.userAgent AS user_agent
+FROM plays p JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
+WHERE p.user_id IS NOT NULL AND c.song_id IS NOT NULL AND c.artist_id IS NOT NULL
+"""
+
 def load_warehouse_star(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the warehouse load into a new namespace; the stored songplays."""
     root, ns = _run(spark, "warehouse")

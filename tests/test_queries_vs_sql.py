@@ -65,9 +65,7 @@ def test_warehouse_fact_matches_sql_without_ids(spark, dataset):
     ids = [r[0] for r in got.select("songplay_id").collect()]
     assert sorted(ids) == list(range(len(ids)))
     rows = got.drop("songplay_id").collect()
-    sql = "SELECT start_time, user_id, level, song_id, artist_id, session_id, location, user_agent FROM (" \
-        + q.WAREHOUSE_FACT_INSTANTS_SQL.split("WITH src AS (", 1)[1].split("), t AS (", 1)[0] + ")"
-    assert not diff(rows, con.sql(sql).fetchall())
+    assert not diff(rows, con.sql(q.WAREHOUSE_SONGPLAYS_WITHOUT_IDS_SQL).fetchall())
 
 
 def test_surrogate_song_ids_are_unique_and_rows_distinct(spark, dataset):
