@@ -92,9 +92,7 @@ def test_read_partitioned_songs_restores_partition_values(spark, dataset):
 def test_approx_listeners_within_five_percent(spark, dataset):
     folder, con = dataset
     approx = {r["play_date"]: r["listeners"] for r in q.approx_daily_listeners(spark, folder).collect()}
-    exact = dict(con.sql(q.DAILY_PLAYS_AND_LISTENERS_SQL).fetchall() and [
-        (d, n) for d, _, n in con.sql(q.DAILY_PLAYS_AND_LISTENERS_SQL).fetchall()
-    ])
+    exact = {day: listeners for day, _, listeners in con.sql(q.DAILY_PLAYS_AND_LISTENERS_SQL).fetchall()}
     assert approx.keys() == exact.keys()
     for day, n in exact.items():
         assert abs(approx[day] - n) <= 0.05 * n, (day, approx[day], n)
