@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songstar.llm.bpe_codec import encoding_digests
+from songstar.llm.decontamination import find_leaks
 from songstar.llm.language_id import fit_language_model, identify_languages
 from songstar.llm.personal_data import find_personal_data
+from songstar.llm.shingle_join import near_duplicates
 from songstar.llm.splits import in_fold
 from songstar.llm.token_counts import count_tokens
 from songstar.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -49,3 +51,13 @@ def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     found = identify_languages(docs, fit_language_model(docs.where(~in_fold(3, 1))))
     return found.select("doc_id", in_fold(3, 1).alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items."""
+    return find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def shingle_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents connected by 80 % equal five-word shingles."""
+    return near_duplicates(read_table(spark, sf_dir, "documents"))
