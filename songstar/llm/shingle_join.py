@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from songstar.llm.components import connected_components
@@ -108,8 +108,10 @@ def similar_sets(docs: DataFrame, profile: DataFrame) -> DataFrame:
     enough = F.floor(F.ceil(n * 4 / 5) / 20) + 1  # what a similar set of the least size shares
     first = profile.where("n_shingles > 0").groupBy("set_id", "n_shingles").agg(F.min("doc_id").alias("doc_id")).withColumn("part", F.col("set_id").bitwiseAND(0x7FFFFFFF).cast("int"))
     chosen = first.join(members.groupBy("part").agg(F.sum("n").alias("shared")), "part").where(F.col("shared") >= enough)
-    chosen = stored(chosen.select("doc_id", "part"), "chosen")
-    places = members.join(chosen.select("part").distinct(), "part", "left_semi").select("part", "bin")
+    chosen = stored(chosen.select("doc_id", "part", F.floor((enough - 1) / 2).alias("spare")), "chosen")
+    # Each set leaves its least bins while they hold less than half of what a similar set shares; one common bin is left.
+    so_far = F.sum("n").over(Window.partitionBy("part").orderBy("n", "bin"))
+    places = members.join(chosen.groupBy("part").agg(F.min("spare").alias("spare")), "part").withColumn("so_far", so_far).where("so_far > spare").select("part", "bin")
     blocks = places.groupBy("bin").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.count("*").alias("n")).where("n > 1").drop("n")
     own = F.pmod(F.hash("part", F.lit(1)), F.col("blocks"))
     places = places.join(blocks, "bin").select("part", "bin", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
