@@ -15,14 +15,24 @@ gives an empty one.
 from __future__ import annotations
 
 import hashlib
+import json
+import re
 from functools import lru_cache
 
 import numpy as np
+import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from songstar.llm.text_batches import map_texts
+from songstar.llm.token_counts import byte_of_symbol
+
+#: How the vocabulary splits lower-cased text into words, with the separator of pieces kept apart.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}\x01]+|\x01")
+#: Characters that could be normalised, or are used as marks here; their pieces go to the tokenizer itself.
+UNCOMMON = re.compile("[^\t-\r -\u024f\u2010-\u2027]")
 
 
 class RecentlyUsed(dict):
@@ -45,7 +55,7 @@ class RecentlyUsed(dict):
 class ChunkCodec:
     """Encodes texts chunk by chunk; ids are little-endian unsigned 32-bit integers."""
 
-    def __init__(self, tokenizer_json: str, mean_chunk_chars: int = 256, words: int = 400_000, chunks: int = 30_000):
+    def __init__(self, tokenizer_json: str, mean_chunk_chars: int = 256, chunks: int = 50_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -53,8 +63,13 @@ class ChunkCodec:
             raise ValueError("this vocabulary encodes white space; chunks cannot be joined at it")
         self.limit = np.uint32(2**32 // mean_chunk_chars)
         self.table = np.random.default_rng(7).integers(1, 2**32, 256, np.uint32)
-        self.words, self.chunks = RecentlyUsed(words), RecentlyUsed(chunks)
-        self.words[""] = b""
+        self.chunks = RecentlyUsed(chunks)
+        # The same merges for a faster encoder, with a zero byte for the end of a word.
+        spec, symbols = json.loads(tokenizer_json), byte_of_symbol()
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        ranks = {bytes(symbols[c] for c in t.removesuffix("</w>")) + b"\0" * t.endswith("</w>"): i for t, i in spec["model"]["vocab"].items() if t not in self.special and t != "</w>"}
+        self.fast = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.separator = ranks[b"\1\0"]
 
     def plain(self, text: str) -> bytes:
         """The ids of a text encoded in one call."""
@@ -68,39 +83,42 @@ class ChunkCodec:
         return (np.flatnonzero(h * np.uint32(2654435761) < self.limit) + 8).tolist()
 
     def encode(self, text: str) -> bytes:
+        """The ids of the whole text, from known chunks, new chunks and the words across their joins."""
         places = [0, *self.cuts(text), len(text)] if len(text) > 8 else [0, len(text)]
-        pieces, carry = [], ""  # ids, or the words still to encode
-        fresh = {}
+        pieces, carry, fresh = [], "", {}  # pieces: words to encode, and chunks
         for a, b in zip(places, places[1:]):
             chunk = text[a:b]
             try:
-                head, inner, tail = self.chunks[chunk]
+                head, _, tail = self.chunks[chunk]
             except KeyError:
-                if chunk not in fresh:
-                    words = chunk.replace("\n", " ").split(" ")
-                    fresh[chunk] = (words[0], words[1:-1] if len(words) > 1 else None, words[-1])
-                head, inner, tail = fresh[chunk]
-            if inner is None:
-                carry += head
-            else:
-                pieces += [[carry + head], inner if isinstance(inner, bytes) else (chunk, inner)]
-                carry = tail
-        pieces.append([carry])
-        self.learn([w for p in pieces if isinstance(p, list) for w in p] + [w for _, inner, _ in fresh.values() for w in inner or ()])
-        known = self.words
-        for chunk, (head, inner, tail) in fresh.items():
-            self.chunks[chunk] = (head, inner if inner is None else b"".join([known[w] for w in inner]), tail)
-        ids = b"".join([p if isinstance(p, bytes) else known[p[0]] if isinstance(p, list) else self.chunks[p[0]][1] for p in pieces])
-        self.words.trim()
+                i, j = chunk.find(" "), chunk.rfind(" ")
+                if i < 0:  # no end of a word here: the join goes on
+                    carry += chunk
+                    continue
+                head, tail = chunk[:i], chunk[j + 1 :]
+                fresh[chunk] = chunk[i + 1 : j]
+            pieces += [carry + head, chunk]
+            carry = tail
+        pieces.append(carry)
+        ids = self.encode_pieces([*pieces[::2], *fresh.values()], text)
+        for chunk, inner in zip(fresh, ids[len(pieces[::2]) :]):
+            self.chunks[chunk] = (chunk[: chunk.find(" ")], inner, chunk[chunk.rfind(" ") + 1 :])
+        whole = [b""] * len(pieces)
+        whole[::2], whole[1::2] = ids[: len(pieces[::2])], [self.chunks[c][1] for c in pieces[1::2]]
         self.chunks.trim()
-        return ids
-
-    def learn(self, words: list[str]) -> None:
-        """Encode the words that are not known yet, in one call."""
-        known, older = self.words, self.words.older
-        if new := [w for w in dict.fromkeys(words) if w not in known and w not in older]:
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[w] = np.array(e.ids, "<u4").tobytes()
+        return b"".join(whole)
+
+    def encode_pieces(self, pieces: list[str], text: str) -> list[bytes]:
+        """The ids of each piece of a text."""
+        if UNCOMMON.search(text) or any(s in text for s in self.special):
+            return [self.plain(p) for p in pieces]
+        words = WORDS.findall("\1".join(pieces).lower())
+        if not words:
+            return [b""] * len(pieces)
+        ids = np.array(self.fast.encode_ordinary("\0".join(words) + "\0"), "<u4")
+        ends = [-1, *np.flatnonzero(ids == self.separator).tolist(), len(ids)]
+        raw = ids.tobytes()
+        return [raw[4 * a + 4 : 4 * b] for a, b in zip(ends, ends[1:])]
 
     def decode(self, ids: bytes) -> str:
         return self.tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)

@@ -40,21 +40,15 @@ def grams(text: str) -> np.ndarray:
     return b[:-3] << 24 | b[1:-2] << 16 | b[2:-1] << 8 | b[3:]
 
 
-def code_lengths(counts: np.ndarray) -> list[np.ndarray]:
-    """Bits of every symbol after every context, by context length from 0 to 3.
+def with_escapes(n: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of every symbol after every context, from its counts and the next shorter context.
 
-    counts[a, b, c, x]: how often x followed a, b, c. Escapes exclude the symbols seen in the longer context.
+    Symbols not seen in a context share its escape probability; those seen in it are excluded from the shorter one.
     """
-    p, out = np.full(SYMBOLS, 1 / SYMBOLS), []
-    for order in range(4):
-        n = counts.sum(axis=tuple(range(3 - order))).astype(np.float64)
-        total, kinds = n.sum(-1, keepdims=True), (n > 0).sum(-1, keepdims=True)
-        shorter = np.broadcast_to(p, n.shape)
-        unseen = np.where(n > 0, 0, shorter)
-        escaped = kinds / np.maximum(total + kinds, 1) * unseen / np.maximum(unseen.sum(-1, keepdims=True), 1e-300)
-        p = np.where(total == 0, shorter, np.where(n > 0, n / np.maximum(total + kinds, 1), escaped))
-        out.append(-np.log2(np.maximum(p, 1e-300)).astype(np.float32))
-    return out
+    total, kinds = n.sum(-1, keepdims=True), (n > 0).sum(-1, keepdims=True)
+    unseen = np.where(n > 0, 0, shorter)
+    escaped = kinds * unseen / np.maximum(unseen.sum(-1, keepdims=True), 1e-300)
+    return np.where(total == 0, shorter, np.where(n > 0, n, escaped) / np.maximum(total + kinds, 1))
 
 
 @dataclass
@@ -106,12 +100,18 @@ def fit_language_model(labelled: DataFrame, docs_per_language: int = 1000, deep_
     deep = np.sort(np.argsort(-often, kind="stable")[:deep_contexts])
     row_of = (np.arange(SYMBOLS**3) % SYMBOLS**2).astype(np.int32)  # the last two symbols
     row_of[deep] = SYMBOLS**2 + np.arange(len(deep))
+    row_of_gram, symbol = row_of[context], symbol_of[gram & 255]
     bits = np.empty(((SYMBOLS**2 + len(deep)) * SYMBOLS, len(languages)), np.float32)
     for k, lang in enumerate(languages):
         own = (found["lang"] == lang).to_numpy()
-        counts = np.bincount(context[own] * SYMBOLS + symbol_of[gram[own] & 255], n[own], SYMBOLS**4).reshape([SYMBOLS] * 4)
-        by_order = code_lengths(counts)
-        bits[:, k] = np.concatenate([by_order[2].reshape(-1), by_order[3].reshape(-1, SYMBOLS)[deep].reshape(-1)])
+        two = np.bincount(context[own] % SYMBOLS**2 * SYMBOLS + symbol[own], n[own], SYMBOLS**3).reshape([SYMBOLS] * 3)
+        three = np.bincount(row_of_gram[own] * SYMBOLS + symbol[own], n[own], len(bits)).reshape(-1, SYMBOLS)[SYMBOLS**2 :]
+        p = np.full(SYMBOLS, 1 / SYMBOLS)
+        for counts in (two.sum((0, 1)), two.sum(0), two):
+            p = with_escapes(counts, p)
+        p = p.reshape(-1, SYMBOLS)
+        p = np.concatenate([p, with_escapes(three, p[deep % SYMBOLS**2])])
+        bits[:, k] = -np.log2(np.maximum(p, 1e-30)).reshape(-1)
     return LanguageModel(languages, symbol_of, row_of, bits)
 
 
