@@ -131,18 +131,16 @@ def codec(tokenizer_json: str) -> ChunkCodec:
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """doc_id, n_tokens, ids (binary, little-endian unsigned 32-bit) and the decoded text."""
+    """doc_id, n_tokens and ids (binary, little-endian unsigned 32-bit), per document."""
 
     def make(spec: str):
-        c = codec(spec)
-
         def of_text(text: str) -> tuple:
-            ids = c.encode(text)
-            return len(ids) // 4, ids, c.decode(ids)
+            ids = codec(spec).encode(text)
+            return len(ids) // 4, ids
 
         return of_text
 
-    return map_texts(docs, [("n_tokens", T.LongType()), ("ids", T.BinaryType()), ("decoded", T.StringType())], make, tokenizer_json)
+    return map_texts(docs, [("n_tokens", T.LongType()), ("ids", T.BinaryType())], make, tokenizer_json)
 
 
 def encoding_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songstar.llm.bpe_codec import encoding_digests
+from songstar.llm.cover_tree_search import top_products
+from songstar.llm.credential_links import find_secrets
 from songstar.llm.decontamination import find_leaks
 from songstar.llm.language_id import fit_language_model, identify_languages
+from songstar.llm.line_dedup import deduplicate_lines
 from songstar.llm.personal_data import find_personal_data
 from songstar.llm.shingle_join import near_duplicates
 from songstar.llm.splits import in_fold
@@ -61,3 +64,18 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shingle_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents connected by 80 % equal five-word shingles."""
     return near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def line_deduplication(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document without the lines that stand earlier in the corpus, exactly or but for one word."""
+    return deduplicate_lines(read_table(spark, sf_dir, "documents")).select("doc_id", "text", "n_removed")
+
+
+def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Secrets in each document: counts, spans and a digest of the spans."""
+    return find_secrets(read_table(spark, sf_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector among all vectors."""
+    return top_products(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
+#: Documents whose results a worker holds at once.
+ROWS = 1000
+
+
 def map_texts(docs: DataFrame, fields: list[tuple[str, T.DataType]], make: Callable, *state) -> DataFrame:
     """One row per document: its id and what ``make(*state)(text)`` returns for it.
 
@@ -19,10 +23,9 @@ def map_texts(docs: DataFrame, fields: list[tuple[str, T.DataType]], make: Calla
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_text = make(*state)
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS) for whole in batches for at in range(0, len(whole), ROWS)):
             rows = [of_text(t or "") for t in batch.column("text").to_pylist()]
-            columns = [pa.array(c) for c in zip(*rows)] if rows else [pa.array([]) for _ in fields]
-            out = pa.table([batch.column("doc_id"), *columns], names=schema.names)
+            out = pa.table([batch.column("doc_id"), *map(pa.array, zip(*rows))], names=schema.names)
             yield from out.cast(target(batch)).to_batches()
 
     def target(batch: pa.RecordBatch) -> pa.Schema:
