@@ -6,8 +6,8 @@ out; near copies share a variant. The variants are emitted as hashes and grouped
 each group names its earliest line, and the pair's distance is verified on the words.
 
 Only lines of at least ``MIN_NEAR_WORDS`` words have near copies, and only those that
-share their first or last five words with another line emit variants: one changed
-word leaves one end untouched. Lines under ``MIN_WORDS`` words are always kept.
+share a long end with another line emit variants: one changed word leaves the first
+or the last half untouched. Lines under ``MIN_WORDS`` words are always kept.
 
 All of it is SQL functions. Documents are ordered by doc_id, then by a hash of the
 text; rows without a doc_id come last. Repeated rows count as one document and
@@ -23,7 +23,6 @@ from songstar.llm.storage import sized, stored
 
 MIN_WORDS = 5
 MIN_NEAR_WORDS = 10
-END_WORDS = 5  # at most half of MIN_NEAR_WORDS
 
 
 def order_of() -> Column:
@@ -41,19 +40,16 @@ def lines_of(docs: DataFrame) -> DataFrame:
     return lines.select("doc", "version", "pos", "line", "n", F.xxhash64("line").alias("hash"), place.alias("place"))
 
 
-def variants(words: Column) -> Column:
-    """(hash, left out) for the whole line, as -1, and for the line without each of its words.
+def ends_of(line: Column, n: Column) -> list[Column]:
+    """Hashes of the line's first and last 5, 10, 20, 40 ... words, the most that half of it holds, or NULL.
 
-    A line's hash is the XOR of the hashes of its words with their places. Leaving out the next
-    word instead of this one changes two of them.
+    A line that is just long enough for its ends also has the ends of lines one word shorter.
     """
-    at = lambda i, place: F.xxhash64(F.get(words, i), place)
-    places = F.sequence(F.lit(0), F.size(words) - 1)
-    whole = F.aggregate(places, F.lit(0).cast("bigint"), lambda h, i: h.bitwiseXOR(at(i, i)))
-    first = F.aggregate(F.slice(places, 2, F.size(words)), F.lit(0).cast("bigint"), lambda h, i: h.bitwiseXOR(at(i, i - 1)))
-    start = F.array(F.struct(whole.alias("hash"), F.lit(-1).alias("out")), F.struct(first.alias("hash"), F.lit(0).alias("out")))
-    step = lambda found, i: F.concat(found, F.array(F.struct(F.element_at(found, -1)["hash"].bitwiseXOR(at(i - 1, i - 1)).bitwiseXOR(at(i, i - 1)).alias("hash"), i.alias("out"))))
-    return F.aggregate(F.slice(places, 2, F.size(words)), start, step)
+    size = lambda words: F.when(words >= MIN_NEAR_WORDS - 1, (5 * F.pow(F.lit(2), F.floor(F.log2(F.greatest(words, F.lit(MIN_NEAR_WORDS)) / 10)))).cast("int"))
+    end = lambda k: F.xxhash64(F.call_function("substring_index", line, F.lit(" "), k), k)
+    long, short = size(n), size(n - 1)
+    near = n >= MIN_NEAR_WORDS
+    return [F.when(near, end(long)), F.when(near, end(-long)), F.when(near & (short != long), end(short)), F.when(near & (short != long), end(-short))]
 
 
 def one_word_apart(a: Column, b: Column) -> Column:
@@ -64,33 +60,39 @@ def one_word_apart(a: Column, b: Column) -> Column:
 
 def near_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     """(hash) of the lines that have an earlier near copy."""
-    ends = distinct.where(F.col("n") >= MIN_NEAR_WORDS).select("hash", F.explode(F.array("head", "tail")).alias("end"))
+    ends = distinct.select("hash", F.explode("ends").alias("end"))
     shared = ends.groupBy("end").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("end")
     suspects = stored(ends.join(shared, "end", "left_semi").select("hash").distinct(), "suspect-lines")
     texts = lines.select("hash", "line", "place").join(sized(suspects), "hash", "left_semi").groupBy("hash").agg(F.min("place").alias("place"), F.first("line").alias("line"))
-    texts = stored(texts, "suspect-texts")
-    words = F.split("line", " ")
-    keys = texts.select("hash", "place", F.size(words).alias("n"), F.explode(variants(words)).alias("v")).select("hash", "place", "n", F.col("v.hash").alias("variant"), "v.out")
-    # Replaced: the same word left out of lines of one length. Missing or extra: left out of one, the other whole.
-    replaced = F.when(F.col("out") >= 0, F.xxhash64("variant", "out", "n"))
-    keys = keys.select("hash", "place", F.explode(F.array(F.struct(replaced.alias("key"), F.lit(0).alias("side")), F.struct(F.col("variant").alias("key"), F.when(F.col("out") < 0, 1).otherwise(2).alias("side")))).alias("k"))
-    keys = keys.select("hash", "place", "k.*").where("key IS NOT NULL")
-    of_side = lambda s: F.min(F.when(F.col("side") == s, F.col("place")))
-    groups = keys.groupBy("key").agg(of_side(0).alias("r"), of_side(1).alias("w"), of_side(2).alias("o"), F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").drop("a", "b")
-    earlier = F.when(F.col("side") == 0, F.col("r")).when(F.col("side") == 1, F.col("o")).otherwise(F.col("w"))
-    pairs = keys.join(groups, "key").select("hash", "place", earlier.alias("earlier")).where("earlier < place").select("hash", "earlier").distinct()
-    others = texts.select(F.col("place").alias("earlier"), F.split("line", " ").alias("other"))
-    checked = pairs.join(texts.select("hash", words.alias("words")), "hash").join(others, "earlier")
+    codes = F.transform("words", lambda w: F.xxhash64(w).bitwiseAND(2**40 - 1))  # their sums stay within 64 bits
+    texts = texts.select("hash", "place", F.split("line", " ").alias("words")).withColumn("codes", codes)
+    texts = stored(texts.withColumn("total", F.aggregate("codes", F.lit(0).cast("bigint"), lambda t, c: t + c)), "suspect-texts")
+    # The sum of a line's word hashes, and the sums without each of its words: equal for equal variants, whatever the order of words.
+    sums = F.concat(F.array("total"), F.transform("codes", lambda c: F.col("total") - c))
+    every = texts.select("hash", F.posexplode(sums).alias("out", "variant"))
+    common = every.groupBy("variant").agg(F.min("hash").alias("a"), F.max("hash").alias("b")).where("a <> b").select("variant")
+    found = stored(every.join(sized(stored(common, "shared-variants")), "variant", "left_semi"), "variants")
+    # Of the few that are left, the variants themselves.
+    left = F.concat(F.slice("words", F.lit(1), F.greatest(F.col("out") - 1, F.lit(0))), F.slice("words", F.col("out") + 1, F.size("words")))
+    found = found.join(texts.select("hash", "place", "words"), "hash").select("hash", "place", "out", F.size("words").alias("n"), F.xxhash64(F.when(F.col("out") == 0, F.col("words")).otherwise(left)).alias("variant"))
+    # Replaced: the same word is left out of two lines of one length. Missing or extra: one is left out, the other line is whole.
+    replaced = found.where("out > 0").groupBy("variant", "out", "n").agg(F.min("place").alias("earlier"))
+    whole = F.col("out") == 0
+    other = found.groupBy("variant", whole.alias("whole")).agg(F.min("place").alias("earlier")).withColumn("whole", ~F.col("whole"))
+    pairs = found.join(replaced, ["variant", "out", "n"]).select("hash", "place", "earlier")
+    pairs = pairs.unionAll(found.withColumn("whole", whole).join(other, ["variant", "whole"]).select("hash", "place", "earlier"))
+    pairs = pairs.where("earlier < place").select("hash", "earlier").distinct()
+    others = texts.select(F.col("place").alias("earlier"), F.col("words").alias("other"))
+    checked = pairs.join(texts.select("hash", "words"), "hash").join(others, "earlier")
     return checked.where(one_word_apart(F.col("words"), F.col("other"))).select("hash").distinct()
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc, version, removed): the numbers of the lines to remove, for each document that has any."""
     lines = lines_of(docs)
-    end = lambda words: F.xxhash64(F.substring_index("line", " ", words), F.lit(words))
-    distinct = lines.withColumns({"head": end(END_WORDS), "tail": end(-END_WORDS)}).groupBy("hash").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), *(F.min(c).alias(c) for c in ("n", "head", "tail")))
-    distinct = stored(distinct, "distinct-lines")
+    lines_with_ends = lines.withColumns({f"end{k}": e for k, e in enumerate(ends_of(F.col("line"), F.col("n")))})
+    distinct = lines_with_ends.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("copies"), *(F.min(f"end{k}").alias(f"end{k}") for k in range(4)))
+    distinct = stored(distinct.select("hash", "first", "copies", F.array_compact(F.array(*(f"end{k}" for k in range(4)))).alias("ends")), "distinct-lines")
     near = near_copies(lines, distinct).withColumn("near", F.lit(True))
     marked = distinct.select("hash", "first", "copies").join(near, "hash", "left").where("near OR copies > 1").select("hash", "first", F.coalesce("near", F.lit(False)).alias("near"))
     marked = stored(marked, "marked-lines")
