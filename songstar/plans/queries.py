@@ -915,12 +915,14 @@ def upsert_session_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     table = f"{ns}.song_session"
     tb.create_table(spark, table, SONG_SESSION_DDL, join_path(root, "song_session"))
     extract = csv.play_extract(read_csv_lines(spark, sf_dir))
-    rows, _ = lk.keyed_rows(extract, ["session_id", "item_in_session"])
+    rows, quarantined = lk.keyed_rows(extract, ["session_id", "item_in_session"])
+    quarantined.write.parquet(join_path(root, "quarantine"))
     rows = rows.select(
         "session_id", "item_in_session", "artist", F.col("song").alias("song_title"), "song_length",
         *ARRIVAL_ORDER,
     )
-    first = file_date() <= F.to_date(F.lit(BATCH_ONE_LAST_DATE))
+    # Files without a date in their name belong to the second batch.
+    first = F.coalesce(file_date() <= F.to_date(F.lit(BATCH_ONE_LAST_DATE)), F.lit(False))
     for batch in (rows.where(first), rows.where(~first), rows.where(~first)):
         tb.upsert_last_wins(spark, table, batch, ["session_id", "item_in_session"], ARRIVAL_ORDER)
     return spark.table(table)
@@ -932,7 +934,8 @@ def stage_events_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     table = f"{ns}.staging_events"
     tb.create_table(spark, table, "source_file string, line_no bigint, " + STAGING_EVENTS_DDL, join_path(root, "staging_events"))
-    staged, _ = csv.split_plain(read_csv_lines(spark, sf_dir))
+    staged, quarantined = csv.split_plain(read_csv_lines(spark, sf_dir))
+    quarantined.write.parquet(join_path(root, "quarantine"))
     tb.replace_rows(spark, table, staged)
     return spark.table(table)
 
@@ -966,7 +969,8 @@ def stage_activity_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     table = f"{ns}.staging_events"
     tb.create_table(spark, table, "source_file string, line_no bigint, " + STAGING_EVENTS_DDL, join_path(root, "staging_events"))
-    staged, _ = js.staged_events(read_json_lines(spark, sf_dir))
+    staged, quarantined = js.staged_events(read_json_lines(spark, sf_dir))
+    quarantined.write.parquet(join_path(root, "quarantine"))
     tb.replace_rows(spark, table, staged)
     return spark.table(table)
 
@@ -977,7 +981,8 @@ def stage_song_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     table = f"{ns}.staging_songs"
     tb.create_table(spark, table, "source_file string, line_no bigint, " + STAGING_SONGS_DDL, join_path(root, "staging_songs"))
-    staged, _ = js.staged_songs(read_json_lines(spark, sf_dir))
+    staged, quarantined = js.staged_songs(read_json_lines(spark, sf_dir))
+    quarantined.write.parquet(join_path(root, "quarantine"))
     tb.replace_rows(spark, table, staged)
     return spark.table(table)
 

@@ -9,6 +9,7 @@ import struct
 import duckdb
 
 from songstar.plans import queries as q
+from songstar.sources.json_lines import is_one_object
 from songstar.schemas import CSV_EVENT_HEADER, EXTRACT_FIELDS
 from tests.compare import diff
 
@@ -234,11 +235,13 @@ def test_stage_song_files_and_declared_schema(spark, dataset):
     assert not diff(q.scan_song_json_declared(spark, folder).collect(), strict)
 
 
-def test_inferred_log_schema_has_every_key(spark, dataset):
+def test_inferred_log_schema_has_every_key(spark, dataset, scratch_dir):
     folder, _ = dataset
     keys = {k for _, _, pairs in _records(folder, "landing/log_data/") if pairs for k, _ in pairs}
     df = q.scan_log_json_inferred(spark, folder)
-    assert set(df.columns) == keys | {"source_file", "line_no"}
+    assert {c.removesuffix("_2") for c in df.columns} == keys | {"source_file", "line_no"}
+    df.write.parquet(scratch_dir + "/inferred")  # needs names that differ by more than case
+    df = spark.read.parquet(scratch_dir + "/inferred")
     assert df.count() == sum(1 for *_, p in _records(folder, "landing/log_data/") if p is not None)
     assert dict(df.dtypes)["ts"] == "bigint"
 
@@ -257,3 +260,8 @@ def test_ingest_audit(spark, dataset):
         ).fetchall()[0]),
     ]
     assert not diff(q.ingest_audit(spark, folder).collect(), expected)
+
+
+def test_unusual_line_separators_inside_a_value_are_valid_json(spark):
+    lines = spark.createDataFrame([('{"title": "a\u2028b\u0085c"}',), ("{} {}",)], "line string")
+    assert [r[0] for r in lines.select(is_one_object("line")).collect()] == [True, False]
