@@ -111,8 +111,12 @@ def check_non_empty(tables: Mapping[str, DataFrame]) -> DataFrame:
     ])
 
 
+class QualityError(ValueError):
+    """A table broke a quality check."""
+
+
 def raise_on_violations(report: DataFrame, table_order: Sequence[str] | None = None) -> None:
-    """Raise ``ValueError`` naming the first table with a violation.
+    """Raise ``QualityError`` naming the first table with a violation.
 
     Only the failing report rows (one per check at most) reach the driver.
     """
@@ -122,7 +126,7 @@ def raise_on_violations(report: DataFrame, table_order: Sequence[str] | None = N
     order = {t: i for i, t in enumerate(table_order or [])}
     failing.sort(key=lambda r: (order.get(r["table_name"], len(order)), r["check_name"], r["column_name"]))
     first = failing[0]
-    raise ValueError(
+    raise QualityError(
         f"data quality check failed for table {first['table_name']}: "
         f"{first['check_name']}({first['column_name']}) has {first['violations']} violations"
     )

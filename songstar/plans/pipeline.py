@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from songstar.operators.dimensions import artists_distinct, songs_distinct, time_table, users_distinct
 from songstar.operators.events import filter_plays
 from songstar.operators.facts import plays_without_user, songplays_hashed
-from songstar.operators.quality import STAR_TABLE_ORDER, check_non_empty, raise_on_violations
+from songstar.operators.quality import STAR_TABLE_ORDER, check_non_empty, raise_on_violations, star_quality_report
 from songstar.operators.staging import events_from_staging, stage_events, stage_songs
 from songstar.plans.concurrency import run_together
 from songstar.schemas import (
@@ -37,6 +37,7 @@ TABLES = {
     "artists": ARTISTS_DDL,
     "time": TIME_TEXT_MONTH_DDL,
     "quarantined_plays": "source_file string, line_no bigint",
+    "quality_report": "table_name string, check_name string, column_name string, violations bigint",
 }
 
 
@@ -84,3 +85,10 @@ def refresh_star(
         star = {name: spark.table(t[name]) for name in STAR_TABLE_ORDER}
         raise_on_violations(check_non_empty(star), STAR_TABLE_ORDER)
     return batch
+
+
+def check_star(spark: SparkSession, namespace: str) -> None:
+    """Store the quality report of a refreshed star; fail, naming the first table with a violation."""
+    report = f"{namespace}.quality_report"
+    replace_rows(spark, report, star_quality_report({name: spark.table(f"{namespace}.{name}") for name in STAR_TABLE_ORDER}))
+    raise_on_violations(spark.table(report), STAR_TABLE_ORDER)

@@ -9,6 +9,7 @@ per call, and return what they stored.
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -613,7 +614,7 @@ def table_row_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Row counts of the seven tables after one warehouse load."""
     root, ns = _run(spark, "warehouse")
     t = warehouse.load_warehouse_star(spark, read_song_catalog(spark, sf_dir), read_play_log(spark, sf_dir), ns, root)
-    return warehouse.warehouse_row_counts(spark, t)
+    return spark.table(t["row_counts"])
 
 
 def build_lake_star(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -628,14 +629,17 @@ def build_lake_star(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def star_quality_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Quality report of the refreshed star, plays without a user number kept."""
+    """Stored quality report of the refreshed star, plays without a user number kept."""
     root, ns = _run(spark, "quality")
     pipeline.refresh_star(
         spark, read_song_catalog(spark, sf_dir), read_play_log(spark, sf_dir), ns, root,
         keep_null_users=True, check=False,
     )
-    star = {name: spark.table(f"{ns}.{name}") for name in qa.STAR_TABLE_ORDER}
-    return qa.star_quality_report(star)
+    try:
+        pipeline.check_star(spark, ns)
+    except qa.QualityError as e:
+        logging.getLogger(__name__).warning("%s", e)  # the report tells all
+    return spark.table(f"{ns}.quality_report")
 
 
 # DuckDB SQL over the input tables stating the result of write_clustered_songplays().
@@ -653,7 +657,7 @@ WHERE p.user_id IS NOT NULL
 """
 
 
-def write_clustered_songplays(spark: SparkSession, sf_dir: str, buckets: int = 8) -> DataFrame:
+def write_clustered_songplays(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh songplays and time saved bucketed and sorted on start_time; songplays read back."""
     root, ns = _run(spark, "clustered")
     tb.create_namespace(spark, ns, join_path(root, "_catalog"))
@@ -661,7 +665,7 @@ def write_clustered_songplays(spark: SparkSession, sf_dir: str, buckets: int = 8
     time_rows = dims.time_table(facts, weekday="from_zero", distinct=False, month_as_text=True)
     for name, df in (("songplays", facts), ("time", time_rows)):
         tb.save_bucketed(
-            df.hint("rebalance", "start_time"), f"{ns}.{name}", buckets, ["start_time"], ["start_time"],
+            df.hint("rebalance", "start_time"), f"{ns}.{name}", ["start_time"], ["start_time"],
             location=join_path(root, name),
         )
     return spark.table(f"{ns}.songplays")
@@ -832,9 +836,22 @@ def csv_extract_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def build_session_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Run the lookup job; the extract read back from its CSV file."""
+    """Run the lookup job; the extract read back from its CSV file.
+
+    The three lookups are asked for the busiest keys and their answers stored beside the tables.
+    """
     root, ns = _run(spark, "lookups")
-    out = lookups.build_session_lookups(spark, read_csv_lines(spark, sf_dir), ns, root)
+    lines = read_csv_lines(spark, sf_dir)
+    extract = csv.play_extract(lines)
+    items, _ = lk.keyed_rows(extract, ["session_id", "item_in_session"])
+    sessions, _ = lk.keyed_rows(extract, ["user_id", "session_id"])
+    out = lookups.build_session_lookups(
+        spark, lines, ns, root, session_item=_busiest(items, ["session_id", "item_in_session"]),
+        user_session=_busiest(sessions, ["user_id", "session_id"]), song=_busiest(extract, ["song"])[0],
+    )
+    for answer in ("song_at_session_item", "session_playlist", "song_listeners"):
+        if answer in out:
+            out[answer].write.parquet(join_path(root, answer))
     return lookups.read_extract(spark, out["extract"])
 
 
@@ -844,7 +861,7 @@ def _lookup_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     extract = csv.play_extract(read_csv_lines(spark, sf_dir))
     for table, build, key, sort in lookups.LOOKUP_TABLES:
         if table == name:
-            lookups.save_lookup_table(spark, build(extract), f"{ns}.{name}", key, sort, join_path(root, name), 8)
+            lookups.save_lookup_table(spark, build(extract), f"{ns}.{name}", key, sort, join_path(root, name))
     return spark.table(f"{ns}.{name}")
 
 

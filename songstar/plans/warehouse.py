@@ -24,7 +24,7 @@ from songstar.schemas import (
     ARTISTS_DDL, SONGPLAYS_DDL, SONGS_DDL, STAGING_EVENTS_DDL, STAGING_SONGS_DDL, TIME_DDL, USERS_DDL,
 )
 from songstar.session import join_path
-from songstar.sinks.tables import append_rows, create_namespace, create_tables
+from songstar.sinks.tables import append_rows, create_namespace, create_tables, replace_rows
 
 STAGING = {
     "staging_events": "source_file string, line_no bigint, " + STAGING_EVENTS_DDL,
@@ -37,16 +37,17 @@ STAR = {
     "artists": ARTISTS_DDL,
     "time": TIME_DDL,
 }
+ROW_COUNTS = {"row_counts": "table_name string, row_count bigint"}
 COUNTED = ["staging_events", "staging_songs", "songplays", "users", "songs", "artists", "time"]
 
 
 def load_warehouse_star(
     spark: SparkSession, catalog: DataFrame, log: DataFrame, namespace: str, root: str
 ) -> dict[str, str]:
-    """Stage, load the fact and the dimensions into ``namespace``; returns table names."""
+    """Stage, load the fact and the dimensions into ``namespace``, store all row counts; returns table names."""
     create_namespace(spark, namespace, join_path(root, "_catalog"))
-    create_tables(spark, namespace, {**STAGING, **STAR}, root)
-    t = {name: f"{namespace}.{name}" for name in COUNTED}
+    create_tables(spark, namespace, {**STAGING, **STAR, **ROW_COUNTS}, root)
+    t = {name: f"{namespace}.{name}" for name in [*COUNTED, *ROW_COUNTS]}
 
     run_together(
         partial(append_rows, spark, t["staging_events"], stage_events(log)),
@@ -65,6 +66,7 @@ def load_warehouse_star(
         partial(append_rows, spark, t["artists"], artists_distinct(songs_src, drop_null_keys=True)),
         partial(append_rows, spark, t["time"], time_table(spark.table(t["songplays"]), weekday="from_zero")),
     )
+    replace_rows(spark, t["row_counts"], warehouse_row_counts(spark, t))
     return t
 
 

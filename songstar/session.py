@@ -47,6 +47,12 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partition count; a non-numeric setting falls back to 200."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
+
+
 def join_path(root: str, *parts: str) -> str:
     """Join path parts with single slashes; works for URIs as well as local paths."""
     out = root.rstrip("/")

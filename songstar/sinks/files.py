@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from songstar.session import shuffle_partitions
+
 # Quoted CSV dialect of the play extract: every field in double quotes, a
 # quote inside doubled, spaces kept. A never-occurring NULL marker keeps ''
 # apart from a missing value.
@@ -56,17 +58,11 @@ def write_parquet_partitioned(
     rows is split over several tasks instead of landing in one.
     ``num_tasks`` defaults to ``spark.sql.shuffle.partitions``.
     """
-    n = num_tasks or _shuffle_partitions(df)
+    n = num_tasks or shuffle_partitions(df.sparkSession)
     order = list(columns) + [c for c in df.columns if c not in columns]
     df.repartitionByRange(n, *order).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    """The session's shuffle partition count; a non-numeric setting falls back to 200."""
-    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return int(value) if str(value).isdigit() else 200
-
-
 def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV with a header and every field quoted, into a new folder.
 

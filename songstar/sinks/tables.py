@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songstar.operators.dedup import first_per_key, last_per_key
-from songstar.session import join_path
+from songstar.session import join_path, shuffle_partitions
 
 
 def quote_name(name: str) -> str:
@@ -138,15 +138,16 @@ def upsert_last_wins(
 
 
 def save_bucketed(
-    df: DataFrame, name: str, buckets: int, key: Sequence[str], sort_by: Sequence[str] = (),
-    location: str | None = None, mode: str = "errorifexists",
+    df: DataFrame, name: str, key: Sequence[str], sort_by: Sequence[str] = (),
+    location: str | None = None, mode: str = "errorifexists", buckets: int | None = None,
 ) -> None:
     """Save a table bucketed on ``key`` and sorted within buckets.
 
     Two tables bucketed the same way on their join key join without a
-    shuffle, and a filter on the key reads one bucket.
+    shuffle, and a filter on the key reads one bucket. ``buckets`` defaults
+    to ``spark.sql.shuffle.partitions``, which is sized to the data.
     """
-    writer = df.write.mode(mode).format("parquet").bucketBy(buckets, *key)
+    writer = df.write.mode(mode).format("parquet").bucketBy(buckets or shuffle_partitions(df.sparkSession), *key)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     if location:

@@ -112,3 +112,9 @@ def test_level_changes_across_time_chunks(spark):
     got = user_level_changes(spark.createDataFrame(rows, LOG), chunk_ms=hour).collect()
     # free->paid, paid->None, None->free, then the untimed play (last): free->paid.
     assert [tuple(r) for r in got] == [(10, "free", "paid", 4)]
+
+
+def test_level_changes_of_many_untimed_plays_follow_files_and_lines(spark):
+    rows = [_event(f, i, level=lv, ts=None) for f, levels in (("b", ["paid", "free"]), ("a", ["free", "paid", "paid"]), ("c", ["free"]))
+            for i, lv in enumerate(levels)]
+    assert [tuple(r) for r in user_level_changes(spark.createDataFrame(rows, LOG)).collect()] == [(10, "free", "free", 2)]

@@ -100,8 +100,8 @@ def test_bucketed_tables_join_without_a_shuffle(spark, scratch_dir):
     tb.create_namespace(spark, ns, os.path.join(scratch_dir, "_catalog"))
     left = spark.range(100).select(F.col("id").alias("k"), (F.col("id") * 2).alias("a"))
     right = spark.range(100).select(F.col("id").alias("k"), (F.col("id") * 3).alias("b"))
-    tb.save_bucketed(left, f"{ns}.l", 4, ["k"], ["k"], location=os.path.join(scratch_dir, "l"))
-    tb.save_bucketed(right, f"{ns}.r", 4, ["k"], ["k"], location=os.path.join(scratch_dir, "r"))
+    tb.save_bucketed(left, f"{ns}.l", ["k"], ["k"], location=os.path.join(scratch_dir, "l"), buckets=4)
+    tb.save_bucketed(right, f"{ns}.r", ["k"], ["k"], location=os.path.join(scratch_dir, "r"), buckets=4)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         joined = spark.table(f"{ns}.l").join(spark.table(f"{ns}.r"), "k")

@@ -225,7 +225,7 @@ def test_stage_song_files_and_declared_schema(spark, dataset):
         for k, t in types:
             v = d.get(k)
             if t == "string":
-                row.append(v if isinstance(v, str) and not isinstance(v, _Raw) else (str(v) if isinstance(v, _Raw) else None))
+                row.append(v if isinstance(v, str) and not isinstance(v, _Raw) else None)
             elif t == "int":
                 row.append(int(v) if isinstance(v, _Raw) and v.lstrip("-").isdigit() else None)
             else:
