@@ -75,13 +75,12 @@ def songplays_lake(log: DataFrame, songs: DataFrame, artists: DataFrame) -> Data
     """Distinct pairs of a play and a song by an artist of the play's artist name.
 
     ``songs`` carries the generated long song_id. Adds year and month of the
-    play for partitioning and a unique long songplay_id.
+    play for partitioning; the write adds a unique long songplay_id.
     """
     plays = play_rows(log)
     matched = match_artist_name(plays, songs, artists)
     distinct = matched.select(*FACT_ATTRIBUTES).distinct()
     return distinct.select(
-        F.monotonically_increasing_id().alias("songplay_id"),
         *FACT_ATTRIBUTES,
         F.year("start_time").alias("year"),
         F.month("start_time").alias("month"),

@@ -47,7 +47,7 @@ def write_parquet_new(df: DataFrame, path: str) -> None:
 
 def write_parquet_partitioned(
     df: DataFrame, path: str, columns: Sequence[str], mode: str = "errorifexists",
-    num_tasks: int | None = None,
+    num_tasks: int | None = None, id_column: str | None = None,
 ) -> None:
     """Write Parquet partitioned by ``columns`` (one folder per value combination).
 
@@ -57,10 +57,17 @@ def write_parquet_partitioned(
     and mostly as one file each, while a value holding a large share of the
     rows is split over several tasks instead of landing in one.
     ``num_tasks`` defaults to ``spark.sql.shuffle.partitions``.
+
+    ``id_column`` names a unique long id to add. It is generated after the
+    shuffle, by the task that writes the row, so a task that runs again
+    neither loses nor repeats a row or an id.
     """
     n = num_tasks or shuffle_partitions(df.sparkSession)
     order = list(columns) + [c for c in df.columns if c not in columns]
-    df.repartitionByRange(n, *order).write.mode(mode).partitionBy(*columns).parquet(path)
+    rows = df.repartitionByRange(n, *order)
+    if id_column:
+        rows = rows.select(F.monotonically_increasing_id().alias(id_column), "*")
+    rows.write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def write_quoted_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

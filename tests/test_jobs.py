@@ -58,6 +58,7 @@ def test_lake_refuses_to_write_twice(spark, scratch_dir):
     songs = lake.read_songs(spark, paths["songs"])
     facts = lake.read_songplays(spark, paths["songplays"])
     assert facts.join(songs, "song_id", "left_anti").count() == 0
+    assert facts.select("songplay_id").distinct().count() == facts.count() > 0
     with pytest.raises(Exception):
         lake.build_lake_star(spark, catalog, log, scratch_dir)
 
