@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from songstar.functions import (
-    calendar_parts, user_number, weekday_from_one, weekday_from_zero, weekday_name,
+    calendar_parts, epoch_ms_to_timestamp, user_number, weekday_from_one, weekday_from_zero, weekday_name,
 )
 from songstar.operators.dedup import first_per_key
 from songstar.schemas import ARTIST_COLUMNS, SONG_COLUMNS, USER_COLUMNS
@@ -44,6 +44,34 @@ def users_distinct(plays: DataFrame, drop_null_keys: bool = False) -> DataFrame:
     return rows.distinct()
 
 
+def users_history(plays: DataFrame, chunk_ms: int = 60_000) -> DataFrame:
+    """One row per unbroken run of a user's plays with equal name, gender and level.
+
+    valid_from is the time of the run's first play and valid_to that of the
+    user's next run (exclusive; NULL for the last). Plays without a user
+    number or a time are left out. Plays that repeat their predecessor's
+    values are dropped within chunks of a minute first, so that the window
+    over a whole user holds few rows even for a very active one.
+    """
+    values = USER_COLUMNS[1:]
+    order = ["ts", *ARRIVAL_ORDER]
+    rows = user_rows(plays).where(F.col("user_id").isNotNull() & F.col("ts").isNotNull()).select(
+        "user_id", *order, F.struct(*values).alias("__values"), F.floor(F.col("ts") / F.lit(chunk_ms)).alias("__chunk"),
+    )
+
+    def run_starts(df: DataFrame, *keys: str) -> DataFrame:
+        before = F.lag("__values").over(Window.partitionBy(*keys).orderBy(*order))
+        return df.withColumn("__before", before).where(~F.col("__before").eqNullSafe(F.col("__values"))).drop("__before")
+
+    starts = run_starts(run_starts(rows, "user_id", "__chunk"), "user_id")
+    by_time = Window.partitionBy("user_id").orderBy(*order)
+    start_time = epoch_ms_to_timestamp("ts")
+    return starts.select(
+        "user_id", F.row_number().over(by_time).alias("version"), "__values.*",
+        start_time.alias("valid_from"), F.lead(start_time).over(by_time).alias("valid_to"),
+    )
+
+
 def song_rows(catalog: DataFrame) -> DataFrame:
     """Project catalog records to song rows."""
     return catalog.withColumn("year", F.col("year").try_cast("int"))

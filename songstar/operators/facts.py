@@ -9,7 +9,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from songstar.functions import epoch_ms_to_second, epoch_ms_to_timestamp, hash_key, user_number
@@ -23,8 +25,8 @@ from songstar.schemas import SONGPLAY_COLUMNS
 FACT_ATTRIBUTES = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
 
-def play_rows(log: DataFrame, whole_seconds: bool = False) -> DataFrame:
-    """Plays with the fact's typed columns next to the match keys (song, artist, length)."""
+def play_rows(log: DataFrame, whole_seconds: bool = False, also: Sequence[Column | str] = ()) -> DataFrame:
+    """Plays with the fact's typed columns next to the match keys (song, artist, length) and the columns ``also``."""
     start = epoch_ms_to_second("ts") if whole_seconds else epoch_ms_to_timestamp("ts")
     return filter_plays(log).select(
         "source_file", "line_no", "song", "artist", "length",
@@ -34,6 +36,7 @@ def play_rows(log: DataFrame, whole_seconds: bool = False) -> DataFrame:
         F.col("sessionId").try_cast("int").alias("session_id"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *also,
     )
 
 
@@ -87,18 +90,26 @@ def songplays_lake(log: DataFrame, songs: DataFrame, artists: DataFrame) -> Data
     )
 
 
-def songplays_hashed(log: DataFrame, catalog: DataFrame, keep_null_users: bool = False) -> DataFrame:
+def hashed_rows(matched: DataFrame, *place: str) -> DataFrame:
+    """Fact rows with an md5 id from plays that carry their song and artist id; ``place`` names columns to keep in front."""
+    return matched.select(
+        *place,
+        hash_key(F.col("session_id"), F.col("start_time")).alias("songplay_id"),
+        *FACT_ATTRIBUTES,
+    )
+
+
+def songplays_hashed(
+    log: DataFrame, catalog: DataFrame, keep_null_users: bool = False, place: Sequence[str] = (),
+) -> DataFrame:
     """Every play, matched on title, artist and rounded length, with an md5 id.
 
     Unmatched plays keep NULL ids; several matching records give several rows
     with the same id. Plays without a user number are left out unless
-    ``keep_null_users``. No deduplication: repeated events repeat.
+    ``keep_null_users``. No deduplication: repeated events repeat. ``place``
+    names the columns of the log's file and line to keep in front.
     """
     plays = play_rows(log, whole_seconds=True)
     if not keep_null_users:
         plays = plays.where(F.col("user_id").isNotNull())
-    matched = match_title_artist_rounded(plays, catalog, "left")
-    return matched.select(
-        hash_key(F.col("session_id"), F.col("start_time")).alias("songplay_id"),
-        *FACT_ATTRIBUTES,
-    )
+    return hashed_rows(match_title_artist_rounded(plays, catalog, "left"), *place)

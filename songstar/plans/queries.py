@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songstar.functions import epoch_ms_to_second, epoch_ms_to_timestamp, hash_key, round_to_decimal
+from songstar.functions import epoch_ms_to_second, epoch_ms_to_timestamp, hash_key, round_to_decimal, user_number
 from songstar.operators import dimensions as dims
 from songstar.operators import lookups as lk
 from songstar.operators import quality as qa
@@ -24,10 +24,11 @@ from songstar.operators.events import ARRIVAL_ORDER, distinct_events, file_date,
 from songstar.operators.facts import play_rows, songplays_hashed, warehouse_fact_rows
 from songstar.operators.matching import exact_number_key, match_first_song, unmatched_rounded
 from songstar.operators.numbering import number_in_order
-from songstar.plans import lake, lookups, pipeline, relational, warehouse
+from songstar.operators.staging import events_from_staging, stage_events, stage_songs
+from songstar.plans import lake, landing, lookups, pipeline, relational, staging, warehouse
 from songstar.schemas import (
-    HASHED_SONGPLAYS_DDL, SONG_SESSION_DDL, SONGPLAY_COLUMNS, STAGING_EVENTS_DDL, STAGING_SONGS_DDL,
-    USERS_DDL,
+    EVENT_STAGING_TYPES, HASHED_SONGPLAYS_DDL, SONG_PLAYLIST_SESSION_DDL, SONG_SESSION_DDL, SONGPLAY_COLUMNS,
+    STAGING_EVENTS_DDL, STAGING_SONGS_DDL, USER_SONG_DDL, USERS_DDL,
 )
 from songstar.session import join_path, new_run_dir
 from songstar.sinks import tables as tb
@@ -255,6 +256,67 @@ def user_level_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.user_level_changes(read_play_log(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of listener_retention().
+WEEKLY_LISTENER_RETENTION_SQL = """
+WITH weeks AS (
+  SELECT DISTINCT TRY_CAST(userId AS INTEGER) AS user_id, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week
+  FROM play_log WHERE page = 'NextSong' AND ts IS NOT NULL AND TRY_CAST(userId AS INTEGER) IS NOT NULL),
+starts AS (SELECT user_id, min(week) AS first_week FROM weeks GROUP BY user_id)
+SELECT s.first_week, CAST((w.week - s.first_week) // 7 AS INTEGER) AS weeks_later,
+       (SELECT count(*) FROM starts x WHERE x.first_week = s.first_week) AS starters, count(*) AS listeners
+FROM starts s JOIN weeks w USING (user_id) GROUP BY s.first_week, w.week
+"""
+
+
+def listener_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each week's new listeners still played in each later week."""
+    return reports.listener_retention(read_play_log(spark, sf_dir))
+
+
+# DuckDB SQL over the input tables stating the result of songs_heard_together().
+SONGS_SHARING_MOST_SESSIONS_SQL = """
+WITH heard AS (
+  SELECT DISTINCT sessionId, song, artist FROM play_log
+  WHERE page = 'NextSong' AND song IS NOT NULL AND artist IS NOT NULL AND sessionId IS NOT NULL),
+pairs AS (
+  SELECT a.song, a.artist, b.song AS other_song, b.artist AS other_artist, count(*) AS sessions
+  FROM heard a JOIN heard b ON a.sessionId = b.sessionId AND (a.song <> b.song OR a.artist <> b.artist) GROUP BY ALL)
+SELECT song, artist, row_number() OVER (PARTITION BY song, artist ORDER BY sessions DESC, other_song, other_artist) AS rank,
+       other_song, other_artist, sessions
+FROM pairs QUALIFY rank <= 10
+"""
+
+
+def songs_heard_together(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every song, the ten songs that share the most sessions with it."""
+    return reports.songs_heard_together(read_play_log(spark, sf_dir))
+
+
+# DuckDB SQL over the input tables stating the result of users_history().
+USER_VALIDITY_PERIODS_SQL = """
+WITH plays AS (
+  SELECT TRY_CAST(userId AS INTEGER) AS user_id, ts, source_file, line_no, firstName AS first_name, lastName AS last_name, gender, level,
+         row(firstName, lastName, gender, level) AS v
+  FROM play_log WHERE page = 'NextSong' AND ts IS NOT NULL AND TRY_CAST(userId AS INTEGER) IS NOT NULL),
+starts AS (
+  SELECT * FROM plays WINDOW w AS (PARTITION BY user_id ORDER BY ts, source_file, line_no)
+  QUALIFY row_number() OVER w = 1 OR v IS DISTINCT FROM lag(v) OVER w)
+SELECT user_id, row_number() OVER w AS version, first_name, last_name, gender, level,
+       make_timestamp(ts * 1000) AS valid_from, make_timestamp(lead(ts) OVER w * 1000) AS valid_to
+FROM starts WINDOW w AS (PARTITION BY user_id ORDER BY ts, source_file, line_no)
+"""
+
+
+def users_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The users dimension with validity periods, stored as a table."""
+    root = new_run_dir(spark, "users_history")
+    plays = filter_plays(read_play_log(spark, sf_dir))
+    placed = user_number("userId").isNotNull() & F.col("ts").isNotNull()
+    plays.where(~placed).write.parquet(join_path(root, "quarantine"))
+    dims.users_history(plays).write.parquet(join_path(root, "users_history"))
+    return spark.read.parquet(join_path(root, "users_history"))
+
+
 # DuckDB SQL over the input tables stating the result of users_first_seen().
 USERS_FIRST_PLAY_SQL = """
 WITH plays AS (SELECT * FROM play_log WHERE page = 'NextSong')
@@ -555,7 +617,7 @@ best AS (
   SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY source_file, line_no) AS rn
   FROM song_catalog WHERE song_id IS NOT NULL AND artist_id IS NOT NULL) WHERE rn = 1) s JOIN (SELECT artist_id, artist_name AS name, artist_location AS location, artist_latitude AS latitude, artist_longitude AS longitude FROM (
   SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY source_file, line_no) AS rn
-  FROM song_catalog WHERE artist_id IS NOT NULL) WHERE rn = 1) a ON s.artist_id = a.artist_id
+  FROM song_catalog WHERE song_id IS NOT NULL AND artist_id IS NOT NULL) WHERE rn = 1) a ON s.artist_id = a.artist_id
   GROUP BY s.title, a.name, s.duration)
 SELECT row_number() OVER (ORDER BY p.source_file, p.line_no) - 1 AS songplay_id, make_timestamp(p.ts * 1000) AS start_time,
        p.user_id, p.level, b.song_id, b.artist_id, TRY_CAST(p.sessionId AS INTEGER) AS session_id, p.location, p.userAgent AS user_agent
@@ -1004,6 +1066,59 @@ def stage_song_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.table(table)
 
 
+def stage_json_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log JSON records staged through one JSON path per column, event times as timestamps."""
+    root, ns = _run(spark, "stage_paths")
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
+    types = EVENT_STAGING_TYPES | {"itemInSession": "string", "ts": "timestamp_ntz"}
+    columns = ", ".join(f"{key.lower()} {kind}" for key, kind in types.items())
+    table = f"{ns}.staging_events"
+    tb.create_table(spark, table, "source_file string, line_no bigint, " + columns, join_path(root, "staging_events"))
+    lines = js.json_files(read_json_lines(spark, sf_dir), "landing/log_data/")
+    quarantined = staging.stage_lines(
+        spark, table, lines, "json_paths", paths=[f"$.{key}" for key in types], epoch_ms_columns=["ts"]
+    )
+    quarantined.write.parquet(join_path(root, "quarantine"))
+    return spark.table(table)
+
+
+def load_folder_star(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The landing folder's JSON files loaded into the relational star; the stored songplays with their place."""
+    root, ns = _run(spark, "folder_star")
+    t = landing.load_folder_star(spark, read_json_lines(spark, sf_dir), ns, root)
+    return spark.table(t["songplays"])
+
+
+def reload_log_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Songplays of the activity log after the landing folder's log files replaced theirs."""
+    root, ns = _run(spark, "reload")
+    catalog = read_song_catalog(spark, sf_dir)
+    landing.store_deliveries(spark, read_play_log(spark, sf_dir), catalog, ns, root)
+    lines = js.json_files(read_json_lines(spark, sf_dir), "landing/log_data/")
+    events, quarantined = js.staged_events(lines)
+    quarantined.write.parquet(join_path(root, "quarantine"))
+    # The log names its files without the landing folder.
+    name = F.regexp_replace("source_file", "^landing/", "")
+    log = events_from_staging(events).withColumn("source_file", name)
+    landing.store_deliveries(spark, log, catalog, ns, root, files=lines.withColumn("source_file", name))
+    return landing.delivered_plays(spark, ns)
+
+
+def create_star_tables(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All staging, star and lookup tables created, the inputs staged into theirs; rows per table."""
+    root, ns = _run(spark, "star_tables")
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
+    lookup_tables = {
+        "song_session": SONG_SESSION_DDL, "song_playlist_session": SONG_PLAYLIST_SESSION_DDL, "user_song": USER_SONG_DDL,
+    }
+    specs = warehouse.STAGING | warehouse.STAR | lookup_tables
+    tb.create_tables(spark, ns, specs, root)
+    tb.append_rows(spark, f"{ns}.staging_events", stage_events(read_play_log(spark, sf_dir)))
+    tb.append_rows(spark, f"{ns}.staging_songs", stage_songs(read_song_catalog(spark, sf_dir)))
+    tb.create_tables(spark, ns, specs, root)  # tables that exist keep their rows
+    return qa.table_row_counts({name: spark.table(f"{ns}.{name}") for name in specs})
+
+
 # --- audit --------------------------------------------------------------------
 
 def ingest_audit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def load_relational_star(
     # Catalog: records without both ids cannot be stored.
     songs = song_rows(catalog)
     usable = F.col("song_id").isNotNull() & F.col("artist_id").isNotNull()
-    artists = artist_rows(catalog).where(F.col("artist_id").isNotNull())
+    artists = artist_rows(catalog).where(usable)
     # Log: plays without a user number are quarantined.
     plays = play_rows(log)
     kept = plays.where(F.col("user_id").isNotNull())

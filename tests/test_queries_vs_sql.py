@@ -23,6 +23,9 @@ CASES = [
     (q.daily_active_listeners, q.DAILY_PLAYS_AND_LISTENERS_SQL),
     (q.session_summary, q.SESSION_SUMMARY_SQL),
     (q.user_level_changes, q.USER_LEVEL_CHANGES_SQL),
+    (q.listener_retention, q.WEEKLY_LISTENER_RETENTION_SQL),
+    (q.songs_heard_together, q.SONGS_SHARING_MOST_SESSIONS_SQL),
+    (q.users_history, q.USER_VALIDITY_PERIODS_SQL),
     (q.users_first_seen, q.USERS_FIRST_PLAY_SQL),
     (q.users_distinct, q.DISTINCT_USER_ROWS_SQL),
     (q.preview_star_rows, q.FIVE_LOWEST_USERS_SQL),
