@@ -9,5 +9,4 @@
 * ``lookups``: question-keyed lookup tables and their lookups
 * ``reports``: listening reports
 * ``quality``: data-quality reports and the ingest audit
-* ``projections``: generic renames, positional selects, unions and casts
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songstar.functions import epoch_ms_to_date, epoch_ms_to_second, epoch_ms_to_timestamp, user_number
+from songstar.functions import epoch_ms_to_date
 from songstar.schemas import EVENT_FIELDS
 
 PLAY_PAGE = "NextSong"
@@ -17,34 +17,6 @@ def filter_plays(log: DataFrame, page_column: str = "page") -> DataFrame:
     return log.where(F.col(page_column) == F.lit(PLAY_PAGE))
 
 
-def filter_not_null(df: DataFrame, *columns: str) -> DataFrame:
-    """Rows where every given column is set."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
-def filter_non_empty(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose text column is neither NULL nor ''."""
-    return df.where(F.col(column) != F.lit(""))
-
-
-def with_play_times(log: DataFrame) -> DataFrame:
-    """Add start_time (milliseconds kept), start_second and play_date from ts."""
-    return log.select(
-        "*",
-        epoch_ms_to_timestamp("ts").alias("start_time"),
-        epoch_ms_to_second("ts").alias("start_second"),
-        epoch_ms_to_date("ts").alias("play_date"),
-    )
-
-
-def with_user_id(log: DataFrame) -> DataFrame:
-    """Add user_id: userId as int, '' and non-numbers giving NULL."""
-    return log.withColumn("user_id", user_number("userId"))
-
-
 def distinct_events(log: DataFrame, order=ARRIVAL_ORDER) -> DataFrame:
     """One row per set of copies: events equal in every event column.
 

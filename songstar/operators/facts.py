@@ -45,15 +45,15 @@ def plays_without_user(log: DataFrame) -> DataFrame:
     return filter_plays(log).where(user_number("userId").isNull())
 
 
-def songplays_relational(log: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
-    """One row per play with a user number, numbered 0..n-1 in arrival order.
+def songplays_relational(log: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 0) -> DataFrame:
+    """One row per play with a user number, numbered start, start+1, ... in arrival order.
 
     Ids come from the one exactly matching song (``match_first_song``). The
     result keeps source_file and line_no, the key that makes reloads idempotent.
     """
     plays = play_rows(log).where(F.col("user_id").isNotNull())
     matched = match_first_song(plays, songs, artists)
-    numbered = number_in_order(matched, list(ARRIVAL_ORDER), "songplay_id")
+    numbered = number_in_order(matched, list(ARRIVAL_ORDER), "songplay_id", start)
     return numbered.select("source_file", "line_no", *SONGPLAY_COLUMNS)
 
 

@@ -82,18 +82,6 @@ def check_foreign_key(
     )
 
 
-def check_not_null(name: str, df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Rows with NULL, per required column."""
-    rows = [_row(name, "not_null", c, F.count_if(F.col(c).isNull())) for c in columns]
-    return df.agg(F.array(*rows).alias("__r")).select(F.inline("__r"))
-
-
-def check_max_length(name: str, df: DataFrame, limits: Mapping[str, int]) -> DataFrame:
-    """Values longer than their limit in UTF-8 bytes, per column."""
-    rows = [_row(name, "max_length", c, F.count_if(F.octet_length(F.col(c)) > F.lit(n))) for c, n in limits.items()]
-    return df.agg(F.array(*rows).alias("__r")).select(F.inline("__r"))
-
-
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) per table."""
     return _union([

@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from songstar.operators.dimensions import artist_rows, song_rows, time_table, user_rows
 from songstar.operators.events import ARRIVAL_ORDER, filter_plays
-from songstar.operators.facts import play_rows
-from songstar.operators.matching import match_first_song
-from songstar.operators.numbering import number_in_order
+from songstar.operators.facts import play_rows, songplays_relational
 from songstar.plans.concurrency import run_together
 from songstar.schemas import (
-    ARTIST_COLUMNS, ARTISTS_DDL, SONG_COLUMNS, SONGPLAY_COLUMNS, SONGPLAYS_DDL, SONGS_DDL,
+    ARTIST_COLUMNS, ARTISTS_DDL, SONG_COLUMNS, SONGPLAYS_DDL, SONGS_DDL,
     TIME_DDL, USER_COLUMNS, USERS_DDL,
 )
 from songstar.session import join_path
@@ -69,9 +67,7 @@ def load_relational_star(
     )
 
     stored = spark.table(t["songplays"])
-    new = kept.join(stored.select(*ARRIVAL_ORDER), list(ARRIVAL_ORDER), "left_anti")
-    matched = match_first_song(new, spark.table(t["songs"]), spark.table(t["artists"]))
+    new = log.join(stored.select(*ARRIVAL_ORDER), list(ARRIVAL_ORDER), "left_anti")
     start = stored.agg(F.coalesce(F.max("songplay_id") + 1, F.lit(0))).first()[0]
-    numbered = number_in_order(matched, list(ARRIVAL_ORDER), "songplay_id", start)
-    append_rows(spark, t["songplays"], numbered.select(*ARRIVAL_ORDER, *SONGPLAY_COLUMNS))
+    append_rows(spark, t["songplays"], songplays_relational(new, spark.table(t["songs"]), spark.table(t["artists"]), start))
     return t

@@ -1,4 +1,4 @@
-"""Staging reloads from files, generic projections and casts."""
+"""Staging reloads from files."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ import uuid
 
 import pytest
 
-from songstar.operators.projections import cast_columns, project_positional, project_rename, union_batches
 from songstar.plans.staging import stage_files
 from songstar.sinks import tables as tb
 
@@ -56,13 +55,3 @@ def test_unknown_format_leaves_the_table_unchanged(spark, scratch_dir):
     with pytest.raises(ValueError, match="unknown staging format"):
         stage_files(spark, table, scratch_dir, "avro")
     assert [r["song"] for r in spark.table(table).collect()] == ["kept"]
-
-
-def test_projections_and_casts(spark):
-    df = spark.createDataFrame([("1", "a", "2.5", "")], "a string, b string, c string, d string")
-    assert project_rename(df, {"b": "name", "a": "id"}).columns == ["name", "id"]
-    assert project_positional(df, [0, 2], ["x", "y"]).collect()[0] == ("1", "2.5")
-    typed = cast_columns(df, "a int, c double, d int, e string")
-    assert tuple(typed.collect()[0]) == (1, 2.5, None, None)
-    both = union_batches(df.select("a"), df.select("a", "b"))
-    assert both.count() == 2 and both.columns == ["a", "b"]
