@@ -81,9 +81,8 @@ def songplays_lake(log: DataFrame, songs: DataFrame, artists: DataFrame) -> Data
     play for partitioning; the write adds a unique long songplay_id.
     """
     plays = play_rows(log)
-    matched = match_artist_name(plays, songs, artists)
-    distinct = matched.select(*FACT_ATTRIBUTES).distinct()
-    return distinct.select(
+    attributes = [c for c in FACT_ATTRIBUTES if c not in ("song_id", "artist_id")]
+    return match_artist_name(plays, songs, artists, distinct_on=attributes).select(
         *FACT_ATTRIBUTES,
         F.year("start_time").alias("year"),
         F.month("start_time").alias("month"),

@@ -10,6 +10,8 @@ broadcast for a small side from runtime sizes and splits skewed partitions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,17 +114,20 @@ def unmatched_rounded(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return p.join(c, cond, "left_anti").drop("__length")
 
 
-def match_artist_name(plays: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def match_artist_name(
+    plays: DataFrame, songs: DataFrame, artists: DataFrame, distinct_on: Sequence[str] | None = None,
+) -> DataFrame:
     """Pair each play with every song of an artist whose stored name equals the play's artist.
 
     ``artists`` gives (artist_id, name); ``songs`` gives song_id and artist_id.
     Unmatched plays are dropped. The output grows with the songs per artist.
+    With ``distinct_on``, only these columns of the plays are kept and plays of
+    an artist that agree in them count once; repeats go before the songs are
+    joined, while the rows are still few.
     """
     names = artists.where(F.col("artist_id").isNotNull()).select("artist_id", "name").distinct()
-    s = songs.where(F.col("artist_id").isNotNull()).select("song_id", "artist_id")
-    pairs = names.join(s, "artist_id")
-    p = plays.alias("p")
-    m = pairs.alias("m")
-    return p.join(m, F.col("p.artist") == F.col("m.name")).select(
-        "p.*", "m.song_id", "m.artist_id"
-    )
+    named = plays.alias("p").join(names.alias("n"), F.col("p.artist") == F.col("n.name")).select("p.*", "n.artist_id")
+    if distinct_on is not None:
+        named = named.select(*distinct_on, "artist_id").distinct()
+    kept = [c for c in named.columns if c != "artist_id"]
+    return named.join(songs.select("song_id", "artist_id"), "artist_id").select(*kept, "song_id", "artist_id")
