@@ -8,7 +8,9 @@ probability that takes up labels no word explains, so length alone never makes a
 document toxic.
 
 Words are learned from a bounded sample of labelled documents: those that occur
-clearly more often in toxic ones. NULL and empty texts get the leak as score. If
+clearly more often in toxic ones. The sample holds more of the rarer label than the
+whole does, so each document weighs as much as the labelled documents it stands for,
+and a score means the same whatever the size of the table. NULL and empty texts get the leak as score. If
 no labelled document is toxic, the leak is close to 0 and no sentence is found.
 """
 
@@ -78,26 +80,33 @@ class ToxicityModel:
         return 1 - clean
 
 
-def telling_words(counts: pd.DataFrame, docs: int, toxic: int, most: int = 2000) -> list[str]:
-    """The words (word, n, n_toxic: documents that hold it) clearly more frequent in toxic documents."""
-    n, k = counts["n"].to_numpy(float), counts["n_toxic"].to_numpy(float)
-    rate = toxic / max(docs, 1)
-    surplus = (k - n * rate) / np.sqrt(np.maximum(n * rate * (1 - rate), 1e-9))
+def telling_words(counts: pd.DataFrame, read: np.ndarray, weight: np.ndarray, most: int = 2000) -> list[str]:
+    """The words (word, n, n_toxic: documents that hold it) clearly more frequent in toxic documents.
+
+    read, weight: how many clean and toxic documents were read, and how many one of each stands for.
+    """
+    if not read.all():
+        return []
+    k = counts["n_toxic"].to_numpy(float)
+    clean = counts["n"].to_numpy(float) - k
+    overall = (weight[0] * clean + weight[1] * k) / (weight @ read)
+    surplus = (k / read[1] - clean / read[0]) / np.sqrt(np.maximum(overall * (1 / read).sum(), 1e-12))
     chosen = np.flatnonzero((surplus > 5) & (k >= 3))
     return counts["word"].iloc[chosen[np.argsort(-surplus[chosen], kind="stable")][:most]].tolist()
 
 
-def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, word: np.ndarray, toxic: np.ndarray, words: int, steps: int = 400) -> tuple[float, np.ndarray]:
+def fit_noisy_or(doc: np.ndarray, sentence: np.ndarray, word: np.ndarray, toxic: np.ndarray, weight: np.ndarray, words: int, steps: int = 400) -> tuple[float, np.ndarray]:
     """Leak and word weights by gradient steps on the likelihood of the documents' labels.
 
     doc[s]: the document of sentence s; sentence[i], word[i]: word i occurs in that sentence.
+    weight: how much each document counts, 1 on average.
     """
     weights, leak = np.full(words, 4.0), np.log(0.05)  # leak as the log of its strength
     moments = [np.zeros(words + 1), np.zeros(words + 1)]
     for step in range(1, steps + 1):
         z = BASE + np.bincount(sentence, weights[word], len(doc))
         strength = np.bincount(doc, np.logaddexp(0, z), len(toxic)) + np.exp(leak)
-        slope = np.where(toxic == 1, -1 / np.expm1(np.clip(strength, 1e-9, 50)), 1.0)
+        slope = weight * np.where(toxic == 1, -1 / np.expm1(np.clip(strength, 1e-9, 50)), 1.0)
         by_sentence = slope[doc] / (1 + np.exp(-z))
         g = np.append(np.bincount(word, by_sentence[sentence], words) + 0.02 * weights, slope.sum() * np.exp(leak))
         moments = [0.9 * moments[0] + 0.1 * g, 0.99 * moments[1] + 0.01 * g * g]
@@ -112,7 +121,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, docs_per_label: int =
     Labels other than 0 and 1, and labels of unknown documents, play no part.
     """
     known = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
-    sample = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "toxic", docs_per_label)), "doc_id")
+    chosen = bounded_sample(known, "toxic", docs_per_label)
+    of_all, of_chosen = ({r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()} for rows in (known, chosen))
+    weight = np.array([of_all.get(label, 0) / of_chosen.get(label, 1) for label in (0, 1)])
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -129,9 +141,10 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, docs_per_label: int =
     total = found[found["word"] == ""]
     found = found[found["word"] != ""].sort_values("word", ignore_index=True)
     n_docs, n_toxic = (int(total[c].sum()) for c in ("n", "n_toxic"))
-    words = telling_words(found, n_docs, n_toxic)
+    read = np.array([n_docs - n_toxic, n_toxic])
+    words = telling_words(found, read, weight)
     if not words:
-        return ToxicityModel(n_toxic / max(n_docs, 1), {})
+        return ToxicityModel(float(weight[1] * n_toxic / max(weight @ read, 1)), {})
     index = {w: i for i, w in enumerate(words)}
 
     def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,7 +160,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, docs_per_label: int =
     doc = np.array([d for d, _ in sentences], np.int64)
     sentence = np.array([i for i, (_, s) in enumerate(sentences) for _ in s], np.int64)
     word = np.array([w for _, s in sentences for w in s], np.int64)
-    leak, weights = fit_noisy_or(doc, sentence, word, np.array([b["toxic"] for b in bags]), len(words))
+    toxic = np.array([b["toxic"] for b in bags])
+    leak, weights = fit_noisy_or(doc, sentence, word, toxic, weight[toxic] / weight[toxic].mean(), len(words))
     return ToxicityModel(leak, {w: float(x) for w, x in zip(words, weights) if x > 0})
 
 

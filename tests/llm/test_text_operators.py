@@ -129,3 +129,14 @@ def test_languages_and_toxicity_on_unseen_documents(spark):
     scored = {r.doc_id: r for r in score_toxicity(docs, fit_toxicity_model(docs, seen.select("doc_id", "toxic"))).collect()}
     assert all((scored[i].score >= 0.3) == bool(toxic) for i, _, _, toxic in rows) and scored[500].score < 0.3
     assert re.search("glorp", scored[99].worst_sentence)
+
+
+def test_toxicity_scores_do_not_depend_on_the_sample(spark):
+    # Made-up texts: a tenth is toxic, half of that for no reason that the words show.
+    rows = [(i, f"fine w{i % 7}. " + ("you glorp now" if i % 20 == 0 else "all well"), int(i % 10 == 0)) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    whole, sampled = (fit_toxicity_model(docs, docs.select("doc_id", "toxic"), n) for n in (5000, 120))
+    assert abs(whole.leak - 60 / 1140) < 0.01 and abs(sampled.leak - whole.leak) < 0.02
+    assert sampled.score("you glorp now") > 0.9
+    unexplained = docs.where("doc_id % 20 <> 0")
+    assert abs(fit_toxicity_model(unexplained, unexplained.select("doc_id", "toxic"), 50).leak - 60 / 1140) < 0.02
