@@ -5,9 +5,10 @@ has as its neighbourhood the line itself and all variants with one word left
 out; near copies share a variant. The variants are emitted as hashes and grouped,
 each group names its earliest line, and the pair's distance is verified on the words.
 
-Only lines of at least ``MIN_NEAR_WORDS`` words have near copies, and only those that
+Exact copies go whatever their length; blank lines stay. Only lines of at least
+``MIN_NEAR_WORDS`` words, as spaces separate them, have near copies, and only those that
 share a long end with another line emit variants: one changed word leaves the first
-or the last half untouched. Lines under ``MIN_WORDS`` words are always kept.
+or the last half untouched.
 
 All of it is SQL functions. Documents are ordered by doc_id, then by a hash of the
 text; rows without a doc_id come last. Repeated rows count as one document and
@@ -21,8 +22,7 @@ from pyspark.sql import functions as F
 
 from songstar.llm.storage import sized, stored
 
-MIN_WORDS = 5
-MIN_NEAR_WORDS = 10
+MIN_NEAR_WORDS = 5
 
 
 def order_of() -> Column:
@@ -31,9 +31,9 @@ def order_of() -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """Each line of at least MIN_WORDS words: its hash, its document, its number there and its place in the order of all."""
+    """Each line that is not blank: its hash, its document, its number there and its place in the order of all."""
     lines = docs.select(order_of().alias("doc"), F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
-    lines = lines.withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).where(F.col("n") >= MIN_WORDS)
+    lines = lines.withColumn("n", F.length("line") - F.length(F.replace("line", F.lit(" "), F.lit(""))) + 1).where(F.col("line").rlike(r"(?U)\S"))
     # Document, text and line in one number, which aggregates without sorting.
     below = F.pmod(F.col("version"), F.lit(10**9)) * 10**9 + F.col("pos")
     place = (F.col("doc").cast("decimal(19,0)") * F.lit(10**18).cast("decimal(19,0)") + below.cast("decimal(19,0)")).cast("decimal(38,0)")
@@ -41,11 +41,12 @@ def lines_of(docs: DataFrame) -> DataFrame:
 
 
 def ends_of(line: Column, n: Column) -> list[Column]:
-    """Hashes of the line's first and last 5, 10, 20, 40 ... words, the most that half of it holds, or NULL.
+    """Hashes of the line's first and last 2, 3, 4, 5, 10, 20, 40 ... words, the most that half of it holds, or NULL.
 
     A line that is just long enough for its ends also has the ends of lines one word shorter.
     """
-    size = lambda words: F.when(words >= MIN_NEAR_WORDS - 1, (5 * F.pow(F.lit(2), F.floor(F.log2(F.greatest(words, F.lit(MIN_NEAR_WORDS)) / 10)))).cast("int"))
+    half = lambda words: F.floor(F.greatest(words, F.lit(MIN_NEAR_WORDS)) / 2)
+    size = lambda words: F.when(words < 10, half(words)).otherwise(5 * F.pow(F.lit(2), F.floor(F.log2(words / 10)))).cast("int")
     end = lambda k: F.xxhash64(F.call_function("substring_index", line, F.lit(" "), k), k)
     long, short = size(n), size(n - 1)
     near = n >= MIN_NEAR_WORDS

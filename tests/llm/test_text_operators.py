@@ -99,7 +99,21 @@ def test_repeated_and_nearly_repeated_lines_go(spark):
     texts = [" ".join(line) + "\nshort one", " ".join(moved) + "\nshort one", "\n".join(" ".join(t) for t in near.values()), None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     kept = {r.doc_id: (r.text, r.n_removed) for r in deduplicate_lines(docs).collect()}
-    assert kept == {0: (texts[0], 0), 1: (texts[1], 0), 2: ("", 3), 3: (None, 0), 4: ("", 0)}
+    assert kept == {0: (texts[0], 0), 1: (" ".join(moved), 1), 2: ("", 3), 3: (None, 0), 4: ("", 0)}
+
+
+def test_short_lines_go_like_long_ones(spark):
+    texts = ["All rights reserved.\n \n版权所有不得转载\n}", "All rights reserved.\n \nNo rights reserved.\n版权所有不得转载\n}"]
+    rest = [" \nNo rights reserved."]
+    for n in range(5, 13):
+        for at in range(n):
+            line = words(100 * n + at, n)
+            edited = [line[:at] + ["x"] + line[at + 1 :], line[:at] + ["x"] + line[at:], *([line[:at] + line[at + 1 :]] if n > 5 else [])]
+            texts += [" ".join(line), "\n".join(" ".join(e) for e in edited)]
+            rest += [" ".join(line), ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = {r.doc_id: r.text for r in deduplicate_lines(docs).collect()}
+    assert [kept[i] for i in range(len(texts))] == [texts[0], *rest]
 
 
 def test_search_equals_all_products(spark):
