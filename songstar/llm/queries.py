@@ -8,16 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from songstar.llm.bpe_codec import encoding_digests
+from songstar.llm.collocations import mine_collocations
 from songstar.llm.cover_tree_search import top_products
 from songstar.llm.credential_links import find_secrets
 from songstar.llm.decontamination import find_leaks
 from songstar.llm.language_id import fit_language_model, identify_languages
 from songstar.llm.line_dedup import deduplicate_lines
 from songstar.llm.personal_data import find_personal_data
+from songstar.llm.sharding import shard_documents
 from songstar.llm.shingle_join import near_duplicates
 from songstar.llm.splits import in_fold
 from songstar.llm.token_counts import count_tokens
 from songstar.llm.toxicity import fit_toxicity_model, score_toxicity
+from songstar.llm.whitening import whitened_components
 from songstar.sources.tables import read_table
 
 
@@ -79,3 +82,21 @@ def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector among all vectors."""
     return top_products(read_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's values on the four leading components of all, with variance 1."""
+    found = whitened_components(read_table(spark, sf_dir, "embeddings"))
+    return found.select("vec_id", "component", "n", F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", "explained", "identity_error")
+
+
+def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The place of each document in sixteen shards of nearly equal size in bytes."""
+    found = shard_documents(read_table(spark, sf_dir, "documents"), 16)
+    unused = F.lit(None).cast("int").alias("grown_shard")  # for shards that depend on the document's id alone
+    return found.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", unused)
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The phrases of two and three words that stick together most, in each language."""
+    return mine_collocations(read_table(spark, sf_dir, "documents"))
