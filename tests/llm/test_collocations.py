@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from songstar.llm.collocations import PairCounts, mine_collocations
+from songstar.llm.collocations import ID_BITS, PairCounts, mine_collocations
 
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 
@@ -65,4 +65,4 @@ def test_tiles_and_coordinates_count_alike():
         counts.add(left[a : a + 150_000], right[a : a + 150_000])
         counts.count()
     keys, n = counts.result()
-    assert dict(zip(keys.tolist(), n.tolist())) == Counter(((left << 32) | right).tolist())
+    assert dict(zip(keys.tolist(), n.tolist())) == Counter(((left << ID_BITS) | right).tolist())
