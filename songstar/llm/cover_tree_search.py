@@ -7,8 +7,9 @@ are visited from the most promising one on, and dropped when even the best
 possible product, by centres and radii, is below the worst k-th score of the
 node's queries. The blocks' best are merged at the end.
 
-Components are turned into integers, floor(256 * x), so scores are exact. Vectors
-that are NULL, or hold a NULL, non-finite or huge component (2^20 or more), take
+Components are turned into whole numbers, floor(256 * x), and scores are exact,
+whatever the size of the components; those beyond 64 bits count as the highest or
+lowest 64-bit number. Vectors that are NULL, or hold a NULL or non-finite component, take
 no part. Vectors are compared with those of their own length. Ties go to the
 smaller vec_id. Rows with a query's own vec_id are not its candidates.
 """
@@ -43,7 +44,7 @@ class Node:
 
         Where that takes very many balls, the rows have no structure to use and stay one leaf.
         """
-        if len(self.rows) <= LEAF or self.radius == 0:
+        if len(self.rows) <= LEAF or self.radius == 0 or not np.isfinite(self.radius):
             return
         left, parts = self.rows, []
         while len(left):
@@ -63,10 +64,27 @@ def tree(vectors: np.ndarray) -> Node:
     return root
 
 
+LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+
+
+def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All inner products of two sets of rows that hold whole numbers, as 64-bit integers."""
+    large = [np.abs(m).max(1) > np.sqrt(2**52 / a.shape[1]) for m in (a, b)]
+    with np.errstate(all="ignore"):
+        found = (a @ b.T).astype(np.int64)  # exact but for the large rows
+    whole = np.frompyfunc(int, 1, 1)
+    clipped = lambda products: np.clip(products, int(LOWEST) + 1, int(HIGHEST)).astype(np.int64)
+    if large[0].any():
+        found[large[0]] = clipped(whole(a[large[0]]) @ whole(b).T)
+    if large[1].any():
+        found[:, large[1]] = clipped(whole(a) @ whole(b[large[1]]).T)
+    return found
+
+
 def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Scores and ids of each query's k best vectors; missing ones score -inf. Matrices hold whole numbers."""
-    best = np.full((len(queries), k), -np.inf)
-    best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
+    """Scores and ids of each query's k best vectors; missing ones score LOWEST. Matrices hold whole numbers."""
+    best = np.full((len(queries), k), LOWEST)
+    best_ids = np.full((len(queries), k), HIGHEST)
 
     def most(q: Node, v: Node) -> float:
         return float(q.centre @ v.centre) + q.norm * v.radius + q.radius * (v.norm + v.radius)
@@ -86,19 +104,21 @@ def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
             continue
         for at in range(0, len(v.rows), 2048):
             rows = v.rows[at : at + 2048]
-            scores = queries[q.rows] @ vectors[rows].T
-            scores[query_ids[q.rows][:, None] == ids[rows][None]] = -np.inf
+            scores = exact_products(queries[q.rows], vectors[rows])
+            scores[query_ids[q.rows][:, None] == ids[rows][None]] = LOWEST
             scores = np.concatenate([best[q.rows], scores], 1)
             found = np.concatenate([best_ids[q.rows], np.broadcast_to(ids[rows], (len(q.rows), len(rows)))], 1)
-            order = np.lexsort((found, -scores), axis=-1)[:, :k]
+            order = np.lexsort((found, ~scores), axis=-1)[:, :k]
             best[q.rows], best_ids[q.rows] = np.take_along_axis(scores, order, 1), np.take_along_axis(found, order, 1)
     return best, best_ids
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: the k highest inner products of each query among all other rows."""
-    fine = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < 2**20, F.lit(False)) & ~F.isnan(x))
-    whole = vectors.where(fine & F.col("vec_id").isNotNull()).select("vec_id", is_query.alias("is_query"), F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double")).alias("v")).withColumn("size", F.size("v")).where("size > 0")
+    fine = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    # Above 2^52 a double is a whole number already.
+    entry = lambda x: F.when(F.abs(x) < 2.0**44, F.floor(x.cast("double") * 256).cast("double")).otherwise(x.cast("double") * 256)
+    whole = vectors.where(fine & F.col("vec_id").isNotNull()).select("vec_id", is_query.alias("is_query"), F.transform("embedding", entry).alias("v")).withColumn("size", F.size("v")).where("size > 0")
     queries = whole.where("is_query").dropDuplicates(["vec_id"])
     n_queries, n = queries.count(), whole.count()
     blocks = {"q": n_queries // QUERY_BLOCK + 1, "d": n // BLOCK + 1}
@@ -109,8 +129,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
         query_ids = left["vec_id"].to_numpy(np.int64)
         scores, ids = best_products(query_ids, np.stack(left["v"]), right["vec_id"].to_numpy(np.int64), np.stack(right["v"]), k)
-        rows, columns = np.nonzero(scores > -np.inf)
-        return pd.DataFrame({"query_id": query_ids[rows], "vec_id": ids[rows, columns], "score": scores[rows, columns].astype(np.int64)})
+        rows, columns = np.nonzero(scores > LOWEST)
+        return pd.DataFrame({"query_id": query_ids[rows], "vec_id": ids[rows, columns], "score": scores[rows, columns]})
 
     pairs = dealt(queries, "q", "d").groupBy("q", "d", "size").cogroup(dealt(whole, "d", "q").groupBy("q", "d", "size"))
     found = pairs.applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")

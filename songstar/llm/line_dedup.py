@@ -2,8 +2,10 @@
 
 Two lines are near copies if one word is replaced, missing or extra. Every line
 has as its neighbourhood the line itself and all variants with one word left
-out; near copies share a variant. The variants are emitted as hashes and grouped,
-each group names its earliest line, and the pair's distance is verified on the words.
+out; near copies share a variant. The variants are emitted as hashes and grouped.
+Lines are then settled in the order of their first appearance: one stays unless a near
+copy of it stays already, so every removed line has a near copy that is kept. The
+distance of each such pair is verified on the words.
 
 Exact copies go whatever their length; blank lines stay. Only lines of at least
 ``MIN_NEAR_WORDS`` words, as spaces separate them, have near copies, and only those that
@@ -12,11 +14,15 @@ or the last half untouched.
 
 All of it is SQL functions. Documents are ordered by doc_id, then by a hash of the
 text; rows without a doc_id come last. Repeated rows count as one document and
-stay alike. NULL and empty texts stay as they are. Extra columns are passed on.
+stay alike. NULL and empty texts stay as they are, texts of any length are read
+whole, and an empty table gives an empty one. Extra columns are passed on, except
+that an input column n_removed is replaced.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,18 +82,39 @@ def near_copies(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     # Of the few that are left, the variants themselves.
     left = F.concat(F.slice("words", F.lit(1), F.greatest(F.col("out") - 1, F.lit(0))), F.slice("words", F.col("out") + 1, F.size("words")))
     found = found.join(texts.select("hash", "place", "words"), "hash").select("hash", "place", "out", F.size("words").alias("n"), F.xxhash64(F.when(F.col("out") == 0, F.col("words")).otherwise(left)).alias("variant"))
-    # Replaced: the same word is left out of two lines of one length. Missing or extra: one is left out, the other line is whole.
-    replaced = found.where("out > 0").groupBy("variant", "out", "n").agg(F.min("place").alias("earlier"))
-    whole = F.col("out") == 0
-    other = found.groupBy("variant", whole.alias("whole")).agg(F.min("place").alias("earlier")).withColumn("whole", ~F.col("whole"))
-    pairs = found.join(replaced, ["variant", "out", "n"]).select("hash", "place", "earlier")
-    pairs = pairs.unionAll(found.withColumn("whole", whole).join(other, ["variant", "whole"]).select("hash", "place", "earlier"))
-    pairs = pairs.where("earlier < place").select("hash", "earlier").distinct()
+    # Replaced: the same word is left out of lines of one length, which all are near copies of each other.
+    replaced = found.where("out > 0").select("hash", "place", F.xxhash64("variant", "out", "n").alias("group"))
+    # Missing or extra: one is left out, the other line is whole; each such pair is a group.
+    whole = found.where("out = 0").select("variant", F.col("hash").alias("short"), F.col("place").alias("short_place"))
+    pairs = found.where("out > 0").join(whole, "variant").withColumn("group", F.xxhash64("hash", "short"))
+    groups = replaced.unionByName(pairs.select("hash", "place", "group")).unionByName(pairs.select(F.col("short").alias("hash"), F.col("short_place").alias("place"), "group"))
+    groups = stored(groups.distinct(), "near-groups")
+    several = groups.groupBy("group").agg(F.min("place").alias("a"), F.max("place").alias("b")).where("a < b").select("group")
+    removed = settle(stored(groups.join(several, "group", "left_semi"), "open-groups"))
     others = texts.select(F.col("place").alias("earlier"), F.col("words").alias("other"))
-    checked = pairs.join(texts.select("hash", "words"), "hash").join(others, "earlier")
+    checked = removed.join(texts.select("hash", "words"), "hash").join(others, "earlier")
     return checked.where(one_word_apart(F.col("words"), F.col("other"))).select("hash").distinct()
 
 
+def settle(groups: DataFrame) -> DataFrame:
+    """(hash, earlier): the lines that go, with the place of one that stays.
+
+    ``groups`` has a row (hash, place, group) for each group of near copies that a line is in. In every round the lines
+    that come first in all of their groups stay, and the others of those groups go. Few rounds are needed, as many as
+    there are lines in a chain of which each depends on the one before.
+    """
+    gone = []
+    while not groups.isEmpty():
+        firsts = groups.groupBy("group").agg(F.min("place").alias("first"))
+        marked = groups.join(firsts, "group")
+        leads = marked.groupBy("place").agg(F.min("first").alias("first")).where("first = place").select("first")
+        lost = stored(marked.where("place > first").join(leads, "first", "left_semi").groupBy("hash", "place").agg(F.min("first").alias("earlier")), "settled-lines")
+        gone.append(lost.select("hash", "earlier"))
+        kept = leads.select(F.col("first").alias("place"))
+        groups = stored(groups.join(lost.select("place").unionByName(kept), "place", "left_anti"), "open-groups")
+    return reduce(DataFrame.unionByName, gone) if gone else groups.select("hash", F.col("place").alias("earlier"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc, version, removed): the numbers of the lines to remove, for each document that has any."""
     lines = lines_of(docs)
@@ -101,10 +128,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     return gone.groupBy("doc", "version").agg(F.collect_set("pos").alias("removed"))
 
 
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines of these numbers; takes time in proportion to the lines."""
+
+    def join_rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    return F.get(F.transform(F.array(F.split(text, "\n")), join_rest), 0)
+
+
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
     """All documents with their columns, the text without repeated lines, and n_removed, how many lines went."""
-    removed = stored(repeated_lines(docs), "repeated-lines").withColumnsRenamed({"doc": "__doc", "version": "__version"})
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("removed", i))
+    removed = stored(repeated_lines(docs), "repeated-lines").toDF("__doc", "__version", "__removed")
     joined = docs.join(sized(removed), (order_of() == F.col("__doc")) & (F.xxhash64("text") == F.col("__version")), "left")
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.select(*(text.alias("text") if c == "text" else F.col(c) for c in docs.columns), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+    text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(without_lines(F.col("text"), F.col("__removed")))
+    columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
+    return joined.select(*columns, F.coalesce(F.size("__removed"), F.lit(0)).alias("n_removed"))

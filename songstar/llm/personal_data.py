@@ -73,7 +73,7 @@ def personal_spans(text: str) -> dict[str, list[tuple[int, int]]]:
         if anchor == "0":
             if at >= past["ip"]:
                 if m := IP.match(text, at):
-                    if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split(".")):
+                    if all(len(p) < 4 and int(p or 0) < 256 for p in (part.lstrip("0") for part in m[0].split("."))):
                         spans["ip"].append(m.span())
                 past["ip"] = (m or DIGITS.match(text, at)).end()
             if at >= past["card"] and (m := CARD.match(text, at)):

@@ -59,6 +59,7 @@ class ToxicityModel:
         if len(lower) != len(text):  # a few letters change their length; positions must not
             lower = "".join(c if len(c.lower()) != 1 else c.lower() for c in text)
         sums: dict[tuple[int, int], float] = {}
+        seen: set[str] = set()
         for last, n in self._words.iter(lower):
             a, b = last - n + 1, last + 1
             if (a and lower[a - 1].isalpha()) or (b < len(lower) and lower[b].isalpha()):
@@ -69,7 +70,10 @@ class ToxicityModel:
                     start = m.end()
                 end = SENTENCE_END.search(lower, b)
                 span = (start, end.start() if end else len(lower))
-            sums[span] = sums.get(span, BASE) + self.weights[lower[a:b]]
+                seen.clear()
+            if (word := lower[a:b]) not in seen:  # a word counts once in a sentence, as in training
+                seen.add(word)
+                sums[span] = sums.get(span, BASE) + self.weights[word]
         return [(a, b, float(1 / (1 + np.exp(-z)))) for (a, b), z in sums.items()]
 
     def score(self, text: str) -> float:

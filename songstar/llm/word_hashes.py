@@ -16,7 +16,7 @@ _RANDOM = np.random.default_rng(20)
 CODES = _RANDOM.integers(1, 2**63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 FACTORS = _RANDOM.integers(1, 2**63, 64, np.uint64) * np.uint64(2) + np.uint64(1)
 BASE = np.uint64(0x9E3779B97F4A7C15)
-BLOCK = 1 << 22
+BLOCK = 1 << 19
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -28,7 +28,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, and the place of each text's first word (one more for the end).
 
-    Works in blocks of a few megabytes, so that a very long text needs little more memory than itself.
+    Works in blocks of half a megabyte, so that a very long text needs little more memory than itself.
     """
     data = np.frombuffer(("\n".join(texts) + "\n").encode(), np.uint8)
     ends = np.cumsum([len(t) + 1 if t.isascii() else len(t.encode()) + 1 for t in texts])

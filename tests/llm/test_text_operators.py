@@ -19,7 +19,7 @@ from songstar.llm.personal_data import find_personal_data
 from songstar.llm.queries import vocabulary
 from songstar.llm.shingle_join import near_duplicates
 from songstar.llm.token_counts import TokenCounter, count_tokens
-from songstar.llm.toxicity import fit_toxicity_model, score_toxicity
+from songstar.llm.toxicity import ToxicityModel, fit_toxicity_model, score_toxicity
 
 PROSE = " ".join(f"word{i % 97}{'abcdefg'[i % 7]}" for i in range(400))
 ODD = ["", None, "  \n ", "x", "é" * 300, PROSE * 30, "it's <|endoftext|> ok", "汉字 and Ünïcode 12 345", PROSE]
@@ -154,3 +154,29 @@ def test_toxicity_scores_do_not_depend_on_the_sample(spark):
     assert sampled.score("you glorp now") > 0.9
     unexplained = docs.where("doc_id % 20 <> 0")
     assert abs(fit_toxicity_model(unexplained, unexplained.select("doc_id", "toxic"), 50).leak - 60 / 1140) < 0.02
+
+
+def test_search_with_huge_components(spark):
+    rng = np.random.default_rng(4)
+    vectors = np.floor(rng.normal(size=(300, 6)) * 1000)
+    vectors[::7] *= 2.0**18
+    vectors[::90] = np.floor(rng.normal(size=(4, 6)) * 2.0**21)
+    docs = spark.createDataFrame([(i, v.tolist(), "") for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, score string")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_products(docs, F.col("vec_id") % 10 == 0).collect()}
+    whole = [[int(x * 256) for x in v] for v in vectors.tolist()]
+    for q in range(0, 300, 10):
+        within = lambda score: max(-(2**63) + 1, min(2**63 - 1, score))
+        scores = sorted((-within(sum(a * b for a, b in zip(whole[q], v))), i) for i, v in enumerate(whole) if i != q)
+        assert [found[q, k] for k in range(1, 6)] == [(i, -s) for s, i in scores[:5]]
+
+
+def test_addresses_with_very_long_numbers(spark):
+    # Made up for the test.
+    texts = ["0" * 5000 + "1.2.3.4", "1." + "0" * 5000 + ".0.1", "9" * 5000 + ".1.1.1"]
+    found = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).orderBy("doc_id").collect()
+    assert [r.n_ip for r in found] == [1, 1, 0]
+
+
+def test_a_repeated_word_counts_once_in_a_sentence():
+    model = ToxicityModel(0.01, {"mild": 3.0})
+    assert model.score("so mild day") == model.score("so mild mild MILD day") < model.score("so mild day. mild")
