@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,6 +33,23 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def check_expressions(
+    df: DataFrame,
+    not_null: Sequence[str] = (),
+    max_bytes: Mapping[str, int] | None = None,
+    default_max_bytes: int | None = None,
+) -> dict[tuple[str, str], Column]:
+    """Aggregates over a table by (check, column): its row count, NULLs and over-long texts, as in ``table_checks``."""
+    limits = dict(max_bytes or {})
+    if default_max_bytes is not None:
+        for f in df.schema.fields:
+            if isinstance(f.dataType, T.StringType):
+                limits.setdefault(f.name, default_max_bytes)
+    checks = {("row_count", ""): F.count(F.lit(1))}
+    checks |= {("not_null", c): F.count_if(F.col(c).isNull()) for c in not_null}
+    return checks | {("max_length", c): F.count_if(F.octet_length(F.col(c)) > F.lit(n)) for c, n in limits.items()}
+
+
 def table_checks(
     name: str,
     df: DataFrame,
@@ -46,17 +63,9 @@ def table_checks(
     max_length: values longer than the limit in UTF-8 bytes; with
     ``default_max_bytes`` every string column is checked.
     """
-    limits = dict(max_bytes or {})
-    if default_max_bytes is not None:
-        for f in df.schema.fields:
-            if isinstance(f.dataType, T.StringType):
-                limits.setdefault(f.name, default_max_bytes)
-    checks = [_row(name, "not_empty", "", F.when(F.count(F.lit(1)) == 0, 1).otherwise(0))]
-    checks += [_row(name, "not_null", c, F.count_if(F.col(c).isNull())) for c in not_null]
-    checks += [
-        _row(name, "max_length", c, F.count_if(F.octet_length(F.col(c)) > F.lit(n)))
-        for c, n in limits.items()
-    ]
+    values = check_expressions(df, not_null, max_bytes, default_max_bytes)
+    checks = [_row(name, "not_empty", "", F.when(values.pop(("row_count", "")) == 0, 1).otherwise(0))]
+    checks += [_row(name, check, c, value) for (check, c), value in values.items()]
     return df.agg(F.array(*checks).alias("__r")).select(F.inline("__r"))
 
 

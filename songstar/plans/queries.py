@@ -20,19 +20,23 @@ from songstar.operators import dimensions as dims
 from songstar.operators import lookups as lk
 from songstar.operators import quality as qa
 from songstar.operators import reports
+from songstar.operators.close_names import match_misspelled
 from songstar.operators.events import ARRIVAL_ORDER, distinct_events, file_date, filter_plays, late_rows
 from songstar.operators.facts import play_rows, songplays_hashed, warehouse_fact_rows
 from songstar.operators.matching import exact_number_key, match_first_song, unmatched_rounded
 from songstar.operators.numbering import number_in_order
 from songstar.operators.staging import events_from_staging, stage_events, stage_songs
 from songstar.plans import lake, landing, lookups, pipeline, relational, staging, warehouse
+from songstar.plans.release import publish_star
 from songstar.schemas import (
     EVENT_STAGING_TYPES, HASHED_SONGPLAYS_DDL, SONG_PLAYLIST_SESSION_DDL, SONG_SESSION_DDL, SONGPLAY_COLUMNS,
     STAGING_EVENTS_DDL, STAGING_SONGS_DDL, USER_SONG_DDL, USERS_DDL,
 )
 from songstar.session import join_path, new_run_dir
+from songstar.sinks import releases
 from songstar.sinks import tables as tb
 from songstar.sinks.files import read_quoted_csv, text_columns, write_parquet_new, write_quoted_csv
+from songstar.sinks.parts import create_parted_table, read_parted_table, upsert_parted_table
 from songstar.sources import csv_lines as csv
 from songstar.sources import json_lines as js
 from songstar.sources.tables import read_csv_lines, read_json_lines, read_play_log, read_song_catalog
@@ -606,6 +610,48 @@ def scheduled_star_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pipeline.refresh_star(spark, read_song_catalog(spark, sf_dir), read_play_log(spark, sf_dir), ns, root)
 
 
+# DuckDB SQL over the input tables stating the result of publish_star_release().
+RELEASED_TABLE_COUNTS_SQL = """
+WITH runs AS (SELECT 1 AS run UNION ALL SELECT 2),
+plays AS (
+  SELECT r.run, p.*, TRY_CAST(userId AS INTEGER) AS user_id FROM play_log p, runs r
+  WHERE page = 'NextSong' AND TRY_CAST(userId AS INTEGER) IS NOT NULL
+    AND (r.run = 2 OR TRY_CAST(regexp_extract(source_file, '(\\d{4}-\\d{2}-\\d{2})[^/]*$', 1) AS DATE) <= DATE '2018-11-15')),
+facts AS (
+  SELECT p.run FROM plays p LEFT JOIN song_catalog c ON p.song = c.title AND p.artist = c.artist_name
+    AND CAST(p.length AS DECIMAL(18,0)) = CAST(c.duration AS DECIMAL(18,0))),
+counts AS (
+  SELECT run, 'songplays' AS table_name, count(*) AS row_count FROM facts GROUP BY run
+  UNION ALL SELECT run, 'time', count(*) FROM facts GROUP BY run
+  UNION ALL SELECT run, 'users', count(*) FROM (SELECT DISTINCT run, user_id, firstName, lastName, gender, level FROM plays) GROUP BY run
+  UNION ALL SELECT run, 'songs', (SELECT count(*) FROM (SELECT DISTINCT song_id, title, artist_id, year, CAST(duration AS DECIMAL(18,0)) FROM song_catalog)) FROM runs
+  UNION ALL SELECT run, 'artists', (SELECT count(*) FROM (SELECT DISTINCT artist_id, artist_name, artist_location,
+    CAST(artist_latitude AS DECIMAL(18,0)), CAST(artist_longitude AS DECIMAL(18,0)) FROM song_catalog)) FROM runs)
+SELECT run, table_name, run AS published_run, row_count FROM counts
+UNION ALL SELECT 3, table_name, 2, row_count FROM counts WHERE run = 2
+"""
+
+
+def publish_star_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What readers of a released star see after each of three refreshes: half of the log, all of it, and none, which fails."""
+    root, ns = _run(spark, "release")
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
+    name = f"{ns}.star"
+    releases.create_release(spark, name, join_path(root, "star"))
+    catalog, log = read_song_catalog(spark, sf_dir), read_play_log(spark, sf_dir)
+    seen = []
+    for run, rows in enumerate((_plays_until(log, BATCH_ONE_LAST_DATE), log, log.limit(0)), 1):
+        try:
+            publish_star(spark, catalog, rows, name, run)
+        except qa.QualityError as e:
+            logging.getLogger(__name__).warning("%s", e)  # readers keep the earlier run
+        published = {r["table_name"]: r["run"] for r in spark.table(name).collect()}
+        tables = releases.read_release(spark, name)
+        if tables:
+            seen += [(run, r["table_name"], published[r["table_name"]], r["row_count"]) for r in qa.table_row_counts(tables).collect()]
+    return spark.createDataFrame(seen, "run int, table_name string, published_run int, row_count bigint")
+
+
 # DuckDB SQL over the input tables stating the result of load_relational_star().
 RELATIONAL_SONGPLAYS_SQL = """
 WITH plays AS (
@@ -786,6 +832,11 @@ def unmatched_song_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.unmatched_song_plays(unmatched_rounded(plays, read_song_catalog(spark, sf_dir)))
 
 
+def match_misspelled_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The catalog record that each played song without an exact match most likely means."""
+    return match_misspelled(read_play_log(spark, sf_dir), read_song_catalog(spark, sf_dir))
+
+
 # DuckDB SQL over the input tables stating the result of conflicting_song_records().
 CONFLICTING_SONG_RECORDS_SQL = """
 SELECT song_id, count(DISTINCT (title, artist_id, year, duration)) AS versions, count(*) AS records
@@ -992,7 +1043,7 @@ def upsert_session_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     root, ns = _run(spark, "upsert")
     tb.create_namespace(spark, ns, join_path(root, "_catalog"))
     table = f"{ns}.song_session"
-    tb.create_table(spark, table, SONG_SESSION_DDL, join_path(root, "song_session"))
+    create_parted_table(spark, table, join_path(root, "song_session"))
     extract = csv.play_extract(read_csv_lines(spark, sf_dir))
     rows, quarantined = lk.keyed_rows(extract, ["session_id", "item_in_session"])
     quarantined.write.parquet(join_path(root, "quarantine"))
@@ -1003,8 +1054,8 @@ def upsert_session_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     # Files without a date in their name belong to the second batch.
     first = F.coalesce(file_date() <= F.to_date(F.lit(BATCH_ONE_LAST_DATE)), F.lit(False))
     for batch in (rows.where(first), rows.where(~first), rows.where(~first)):
-        tb.upsert_last_wins(spark, table, batch, ["session_id", "item_in_session"], ARRIVAL_ORDER)
-    return spark.table(table)
+        upsert_parted_table(spark, table, SONG_SESSION_DDL, batch, ["session_id", "item_in_session"], ARRIVAL_ORDER, parts=16)
+    return read_parted_table(spark, table, SONG_SESSION_DDL)
 
 
 def stage_events_csv(spark: SparkSession, sf_dir: str) -> DataFrame:

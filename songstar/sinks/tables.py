@@ -10,7 +10,7 @@ or the new ones, and a failed write leaves the table as it was.
 | append           | kept                | all appended              |
 | replace          | dropped             | as given                  |
 | insert_if_absent | win over the batch  | earliest per key inserted |
-| upsert           | replaced by batch   | latest per key kept       |
+| upsert (``parts``) | replaced by batch | latest per key kept       |
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songstar.operators.dedup import first_per_key, last_per_key
+from songstar.operators.dedup import first_per_key
 from songstar.session import join_path, shuffle_partitions
 
 
@@ -122,21 +122,6 @@ def insert_if_absent(
     append_rows(spark, name, earliest.join(stored, list(key), "left_anti").select(*columns))
 
 
-def upsert_last_wins(
-    spark: SparkSession, name: str, batch: DataFrame, key: Sequence[str], order: Sequence[str],
-) -> None:
-    """Insert or replace per key with the batch's latest row; other stored rows stay.
-
-    Published with ``replace_rows``, so readers never see a half-merged table
-    and repeating a batch gives the same table.
-    """
-    columns = spark.table(name).columns
-    keyed = batch.where(" AND ".join(f"`{k}` IS NOT NULL" for k in key))
-    latest = last_per_key(keyed, list(key), order, [c for c in columns if c not in key]).select(*columns)
-    kept = spark.table(name).join(latest.select(*key), list(key), "left_anti")
-    replace_rows(spark, name, kept.unionByName(latest))
-
-
 def save_bucketed(
     df: DataFrame, name: str, key: Sequence[str], sort_by: Sequence[str] = (),
     location: str | None = None, mode: str = "errorifexists", buckets: int | None = None,

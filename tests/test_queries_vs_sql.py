@@ -39,6 +39,7 @@ CASES = [
     (q.write_artists_parquet, q.WRITTEN_ARTISTS_SQL),
     (q.first_song_match, q.EXACT_SONG_MATCH_SQL),
     (q.scheduled_star_refresh, q.REFRESH_SONGPLAYS_SQL),
+    (q.publish_star_release, q.RELEASED_TABLE_COUNTS_SQL),
     (q.artist_play_counts, q.REFRESH_PLAYS_PER_ARTIST_SQL),
     (q.time_per_fact, q.TIME_ROW_PER_FACT_SQL),
     (q.time_warehouse, q.WAREHOUSE_FACT_INSTANTS_SQL),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from songstar.sinks import tables as tb
 from songstar.sinks.files import read_quoted_csv, write_parquet_new, write_quoted_csv
+from songstar.sinks.parts import create_parted_table, read_parted_table, upsert_parted_table
 
 DDL = "k int, v string"
 
@@ -66,14 +67,27 @@ def test_insert_if_absent_keeps_stored_rows_and_is_repeatable(spark, scratch_dir
     assert _rows(spark, name) == [(1, "earlier"), (2, "two")]
 
 
-def test_upsert_replaces_with_the_latest_row(spark, scratch_dir):
-    name = _table(spark, scratch_dir)
-    schema = "k int, v string, n long"
-    tb.upsert_last_wins(spark, name, spark.createDataFrame([(1, "a", 1), (2, "b", 1)], schema), ["k"], ["n"])
-    batch = spark.createDataFrame([(1, "c", 5), (1, "d", 7), (3, "e", 1)], schema)
+def test_upsert_replaces_only_the_parts_of_its_keys(spark, scratch_dir):
+    ns = f"p_{uuid.uuid4().hex[:8]}"
+    tb.create_namespace(spark, ns, os.path.join(scratch_dir, "_catalog"))
+    name, schema = f"{ns}.t", "k int, v string"
+    create_parted_table(spark, name, os.path.join(scratch_dir, "t"))
+    rows = lambda *r: spark.createDataFrame(r, "k int, v string, n long")
+    stored = lambda: read_parted_table(spark, name, schema)
+    upsert = lambda batch: upsert_parted_table(spark, name, schema, batch, ["k"], ["n"], parts=8)
+    assert stored().count() == 0
+    upsert(rows(*((k, "old", 1) for k in range(100)), (None, "no key", 1)))
+    before = set(stored().inputFiles())
     for _ in range(2):
-        tb.upsert_last_wins(spark, name, batch, ["k"], ["n"])
-    assert _rows(spark, name) == [(1, "d"), (2, "b"), (3, "e")]
+        upsert(rows((7, "newer", 5), (7, "newest", 7)))
+        assert {r.k: r.v for r in stored().collect()} == {k: "newest" if k == 7 else "old" for k in range(100)}
+    # All files but those of the part that holds key 7 are the same.
+    after = set(stored().inputFiles())
+    assert len({os.path.dirname(f) for f in before - after}) == len({os.path.dirname(f) for f in after - before}) == 1
+    # An upsert that fails while it reads its rows changes nothing.
+    with pytest.raises(Exception, match="broken"):
+        upsert(rows((8, "x", 1)).withColumn("v", F.raise_error(F.lit("broken"))))
+    assert set(stored().inputFiles()) == after
 
 
 def test_quoted_csv_round_trip_keeps_odd_text(spark, scratch_dir):
