@@ -69,26 +69,23 @@ def table_checks(
     return df.agg(F.array(*checks).alias("__r")).select(F.inline("__r"))
 
 
-def check_primary_key(name: str, df: DataFrame, key: Sequence[str] | str) -> DataFrame:
-    """Distinct key values held by more than one row."""
-    key = [key] if isinstance(key, str) else list(key)
-    dupes = df.groupBy(*key).count().where(F.col("count") > 1)
-    return dupes.agg(F.array(_row(name, "primary_key", ",".join(key), F.count(F.lit(1)))).alias("__r")).select(
-        F.inline("__r")
-    )
-
+def check_keys(parent: tuple[str, DataFrame, str], children: Sequence[tuple[str, DataFrame, str]] = (), primary: bool = True) -> DataFrame:
+    """Repeated values of a key and references to values it lacks, from one count per value.
 
-def check_foreign_key(
-    name: str, child: DataFrame, column: str, parent: DataFrame, parent_key: str | None = None
-) -> DataFrame:
-    """Child rows whose non-NULL value is absent from the parent's key."""
-    parent_key = parent_key or column
-    keys = parent.select(F.col(parent_key).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    c = child.select(F.col(column).alias("__k")).where(F.col("__k").isNotNull())
-    orphans = c.join(keys, "__k", "left_anti")
-    return orphans.agg(F.array(_row(name, "foreign_key", column, F.count(F.lit(1)))).alias("__r")).select(
-        F.inline("__r")
-    )
+    Each table is given as (name, rows, column). primary_key: distinct key values, NULL
+    included, that more than one row of the parent holds; left out unless ``primary``. foreign_key: rows of
+    a child whose non-NULL value the parent does not have. All tables meet in one shuffle, after counting on the map side.
+    """
+    tables = [parent, *children]
+    values = reduce(DataFrame.unionAll, [df.select(F.col(c).alias("__k"), F.lit(i).alias("__t")) for i, (_, df, c) in enumerate(tables)])
+    counts = values.groupBy("__k").agg(*(F.count_if(F.col("__t") == i).alias(f"__n{i}") for i in range(len(tables))))
+    lost = (F.col("__n0") == 0) & F.col("__k").isNotNull()
+    checks = [_row(parent[0], "primary_key", parent[2], F.count_if(F.col("__n0") > 1))] if primary else []
+    checks += [
+        _row(name, "foreign_key", column, F.coalesce(F.sum(F.when(lost, F.col(f"__n{i}"))), F.lit(0)))
+        for i, (name, _, column) in enumerate(children, 1)
+    ]
+    return counts.agg(F.array(*checks).alias("__r")).select(F.inline("__r"))
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -138,13 +135,11 @@ STAR_NOT_NULL = {
     "artists": ["artist_id"],
     "time": ["start_time"],
 }
-STAR_PRIMARY_KEYS = {"songplays": "songplay_id", "users": "user_id", "songs": "song_id", "time": "start_time"}
-STAR_FOREIGN_KEYS = [
-    ("songplays", "user_id", "users", "user_id"),
-    ("songplays", "song_id", "songs", "song_id"),
-    ("songplays", "artist_id", "artists", "artist_id"),
-    ("songplays", "start_time", "time", "start_time"),
-    ("songs", "artist_id", "artists", "artist_id"),
+STAR_KEYS = {"users": "user_id", "songs": "song_id", "artists": "artist_id", "time": "start_time"}
+# (table, column, table that it refers to); an artist's id may repeat.
+STAR_REFERENCES = [
+    ("songplays", "user_id", "users"), ("songplays", "song_id", "songs"), ("songplays", "artist_id", "artists"),
+    ("songplays", "start_time", "time"), ("songs", "artist_id", "artists"),
 ]
 TEXT_LIMIT_BYTES = 256
 STAR_TEXT_LIMITS = {"songplays": {"songplay_id": 32}}
@@ -158,10 +153,10 @@ def star_quality_report(star: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(table_checks(
             name, df, STAR_NOT_NULL.get(name, ()), STAR_TEXT_LIMITS.get(name), TEXT_LIMIT_BYTES
         ))
-        if name in STAR_PRIMARY_KEYS:
-            parts.append(check_primary_key(name, df, STAR_PRIMARY_KEYS[name]))
-    for child, column, parent, key in STAR_FOREIGN_KEYS:
-        parts.append(check_foreign_key(child, star[child], column, star[parent], key))
+    parts.append(check_keys(("songplays", star["songplays"], "songplay_id")))
+    for parent, key in STAR_KEYS.items():
+        children = [(child, star[child], column) for child, column, table in STAR_REFERENCES if table == parent]
+        parts.append(check_keys((parent, star[parent], key), children, primary=parent != "artists"))
     return _union(parts)
 
 

@@ -39,6 +39,7 @@ from songstar.sinks.files import read_quoted_csv, text_columns, write_parquet_ne
 from songstar.sinks.parts import create_parted_table, read_parted_table, upsert_parted_table
 from songstar.sources import csv_lines as csv
 from songstar.sources import json_lines as js
+from songstar.sources.schema_history import FIELDS_DDL, note_fields, schema_drift
 from songstar.sources.tables import read_csv_lines, read_json_lines, read_play_log, read_song_catalog
 
 # Split date of the two-batch loads: files named on or before it form batch 1.
@@ -1093,6 +1094,15 @@ def invalid_json_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bad.select("source_file", "line_no", "line")
 
 
+def log_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fields of the log files that are new, missing or of a new type, per delivery date."""
+    root, ns = _run(spark, "schema_drift")
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
+    tb.create_table(spark, f"{ns}.fields", FIELDS_DDL, join_path(root, "fields"))
+    note_fields(spark, read_json_lines(spark, sf_dir), f"{ns}.fields")
+    return schema_drift(spark.table(f"{ns}.fields"))
+
+
 def stage_activity_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log JSON records typed into the events staging table (replaced)."""
     root, ns = _run(spark, "stage_log")

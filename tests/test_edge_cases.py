@@ -6,7 +6,7 @@ from songstar.operators.dimensions import users_distinct, users_first_seen
 from songstar.operators.lookups import (
     lookup_session_playlist, lookup_song_listeners, song_playlist_session_table, user_song_table,
 )
-from songstar.operators.quality import check_primary_key
+from songstar.operators.quality import check_keys
 from songstar.sources.csv_lines import play_extract, split_plain
 
 HEADER = "artist,auth,firstName,gender,itemInSession,lastName,length,level,location,method,page,registration,sessionId,song,status,ts,userId"
@@ -63,7 +63,7 @@ def test_a_user_who_switches_level(spark):
     assert [tuple(r) for r in users_first_seen(log.where("page = 'NextSong'")).collect()] == [(10, "Ann", "Lee", "F", "free")]
     both = users_distinct(log.where("page = 'NextSong'"))
     assert sorted(r["level"] for r in both.collect()) == ["free", "paid"]
-    assert check_primary_key("users", both, "user_id").collect()[0]["violations"] == 1
+    assert check_keys(("users", both, "user_id")).collect()[0]["violations"] == 1
 
 
 def test_json_fields_keep_numbers_as_written_and_nested_values_as_json(spark):
