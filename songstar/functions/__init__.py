@@ -1,7 +1,7 @@
 """Column expressions. All are built-in Spark expressions, so they run inside
 whole-stage code generation and never leave the JVM."""
 
-from songstar.functions.casts import lenient_cast, round_to_decimal, text_or_null, user_number
+from songstar.functions.casts import lenient_cast, round_to_decimal, user_number
 from songstar.functions.keys import hash_key
 from songstar.functions.time import (
     calendar_parts,
@@ -17,6 +17,6 @@ from songstar.functions.time import (
 __all__ = [
     "calendar_parts", "epoch_ms_to_date", "epoch_ms_to_hour",
     "epoch_ms_to_second", "epoch_ms_to_timestamp", "hash_key",
-    "lenient_cast", "round_to_decimal", "text_or_null", "user_number",
+    "lenient_cast", "round_to_decimal", "user_number",
     "weekday_from_one", "weekday_from_zero", "weekday_name",
 ]

@@ -23,11 +23,6 @@ def user_number(c: Column | str = "userId") -> Column:
     return lenient_cast(c, "int")
 
 
-def text_or_null(c: Column | str) -> Column:
-    """Empty text as NULL."""
-    return F.nullif(_col(c), F.lit(""))
-
-
 def round_to_decimal(c: Column | str, precision: int = 18) -> Column:
     """Round to a whole number, halves away from zero, as decimal(precision, 0)."""
     return _col(c).try_cast(f"decimal({precision},0)")
