@@ -1,11 +1,12 @@
 """Exact search for the vectors with the highest inner products, with cover trees on both sides.
 
-Queries and candidates are dealt into blocks, and every pair of blocks is one
-group. In it both sides are indexed by cover trees: a node holds vectors within a
-radius of its centre, and the radius shrinks from level to level. Pairs of nodes
-are visited from the most promising one on, and dropped when even the best
-possible product, by centres and radii, is below the worst k-th score of the
-node's queries. The blocks' best are merged at the end.
+Vectors are dealt into cells around a few of them, each with its radius. Queries are
+first compared with their own cell; after that, a pair of cells is left out if even
+its best possible product, by centres and radii, is below the worst k-th score of the
+queries in it. Only the pairs that remain are brought together, in blocks. In each
+both sides are indexed by cover trees: a node holds vectors within a radius of its
+centre, and the radius shrinks from level to level. Pairs of nodes are visited from
+the most promising one on and dropped by the same rule. The blocks' best are merged at the end.
 
 Components are turned into whole numbers, floor(256 * x), and scores are exact,
 whatever the size of the components; those beyond 64 bits count as the highest or
@@ -17,14 +18,19 @@ smaller vec_id. Rows with a query's own vec_id are not its candidates.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from songstar.llm.storage import stored
+
 QUERY_BLOCK, BLOCK = 2048, 8192
 LEAF = 256
+#: Cells, at most, into which vectors are dealt.
+MOST_CELLS = 256
 
 
 class Node:
@@ -113,26 +119,86 @@ def best_products(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
     return best, best_ids
 
 
-def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
+def in_cells(vectors: DataFrame, cells: int) -> tuple[DataFrame, dict[int, np.ndarray]]:
+    """The vectors with the cell whose centre is nearest and their distance from it (away), and the centres by vector length.
+
+    The centres are ``cells`` of the vectors themselves; lengths that none of them has get one cell around 0.
+    """
+    chosen: dict[int, list] = {}
+    for r in vectors.orderBy(F.xxhash64("vec_id", F.lit("centre")), "vec_id").limit(cells).collect():
+        chosen.setdefault(r["size"], []).append(r["v"])
+    centres = {size: np.array(rows) for size, rows in chosen.items()}
+    for r in vectors.select("size").distinct().collect():
+        centres.setdefault(r["size"], np.zeros((1, r["size"])))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for size, rows in batch.groupby("size"):
+                v = np.stack(rows["v"])
+                with np.errstate(all="ignore"):
+                    away = np.stack([np.sqrt(((v - c) ** 2).sum(1)) for c in centres[size]])
+                yield rows.assign(cell=away.argmin(0).astype(np.int32), away=away.min(0))
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema)
+    return stored(vectors.mapInPandas(place, f"{fields}, cell int, away double"), "vectors-in-cells"), centres
+
+
+def promising_cells(placed: DataFrame, centres: dict[int, np.ndarray], worst: dict[tuple[int, int], int]) -> list[tuple[int, int, int]]:
+    """(size, a, b) for each cell a with queries and each other cell b that may hold a better product than the worst of a."""
+    stats = placed.groupBy("size", "cell").agg(F.max("away").alias("radius"), F.max("is_query").alias("asks")).collect()
+    found = []
+    for q in (r for r in stats if r["asks"]):
+        for v in (r for r in stats if r["size"] == q["size"] and r["cell"] != q["cell"]):
+            a, b = (centres[r["size"]][r["cell"]] for r in (q, v))
+            with np.errstate(all="ignore"):
+                norms = [float(np.sqrt((c**2).sum())) for c in (a, b)]
+                most = float(a @ b) + norms[0] * v["radius"] + q["radius"] * (norms[1] + v["radius"])
+            if not most * (1 + 1e-9 * np.sign(most)) + 1e-6 < worst.get((q["size"], q["cell"]), LOWEST):
+                found.append((q["size"], q["cell"], v["cell"]))
+    return found
+
+
+def top_products(vectors: DataFrame, is_query: Column, k: int = 5, query_block: int = QUERY_BLOCK, block: int = BLOCK) -> DataFrame:
     """query_id, rank (from 1), vec_id and score: the k highest inner products of each query among all other rows."""
-    fine = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
+    finite = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     # Above 2^52 a double is a whole number already.
     entry = lambda x: F.when(F.abs(x) < 2.0**44, F.floor(x.cast("double") * 256).cast("double")).otherwise(x.cast("double") * 256)
-    whole = vectors.where(fine & F.col("vec_id").isNotNull()).select("vec_id", is_query.alias("is_query"), F.transform("embedding", entry).alias("v")).withColumn("size", F.size("v")).where("size > 0")
-    queries = whole.where("is_query").dropDuplicates(["vec_id"])
-    n_queries, n = queries.count(), whole.count()
-    blocks = {"q": n_queries // QUERY_BLOCK + 1, "d": n // BLOCK + 1}
-    dealt = lambda rows, own, other: rows.select("vec_id", "v", "size", F.pmod(F.xxhash64("vec_id", F.lit(own)), F.lit(blocks[own])).alias(own), F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))).alias(other))
+    whole = vectors.where(finite & F.col("vec_id").isNotNull()).select("vec_id", F.coalesce(is_query, F.lit(False)).alias("is_query"), F.transform("embedding", entry).alias("v"))
+    whole = whole.withColumn("size", F.size("v")).where("size > 0")
+    placed, centres = in_cells(whole, min(whole.where("is_query").count() // query_block + 1, MOST_CELLS))
+    queries = placed.where("is_query").dropDuplicates(["vec_id"]).toDF(*placed.columns)  # columns of its own, to meet the other side
+    blocks = lambda rows, most: rows.groupBy("size", "cell").agg(F.floor(F.count("*") / most + 1).alias("blocks"))
+    sizes = blocks(queries, query_block).toDF("size", "a", "q_blocks"), blocks(placed, block).toDF("size", "b", "d_blocks")
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
+            return pd.DataFrame({"size": [], "cell": [], "query_id": [], "vec_id": [], "score": []}, dtype=np.int64)
         query_ids = left["vec_id"].to_numpy(np.int64)
         scores, ids = best_products(query_ids, np.stack(left["v"]), right["vec_id"].to_numpy(np.int64), np.stack(right["v"]), k)
         rows, columns = np.nonzero(scores > LOWEST)
-        return pd.DataFrame({"query_id": query_ids[rows], "vec_id": ids[rows, columns], "score": scores[rows, columns]})
-
-    pairs = dealt(queries, "q", "d").groupBy("q", "d", "size").cogroup(dealt(whole, "d", "q").groupBy("q", "d", "size"))
-    found = pairs.applyInPandas(search, "query_id bigint, vec_id bigint, score bigint")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        return pd.DataFrame({"size": left["size"].iloc[0], "cell": left["a"].iloc[0], "query_id": query_ids[rows], "vec_id": ids[rows, columns], "score": scores[rows, columns]})
+
+    def compare(cells: DataFrame) -> DataFrame:
+        """The best products within each pair of cells (size, a, b), block by block."""
+        pairs = F.broadcast(cells.join(sizes[0], ["size", "a"]).join(sizes[1], ["size", "b"]))  # MOST_CELLS squared at most
+        own = lambda name: F.pmod(F.xxhash64("vec_id", F.lit(name)), F.col(f"{name}_blocks")).alias(name)
+        every = lambda name: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"{name}_blocks") - 1)).alias(name)
+        key = ["size", "a", "b", "q", "d"]
+        left = queries.withColumnRenamed("cell", "a").join(pairs, ["size", "a"]).select("vec_id", "v", "size", "a", "b", own("q"), every("d"))
+        right = placed.withColumnRenamed("cell", "b").join(pairs, ["size", "b"]).select("vec_id", "v", "size", "a", "b", own("d"), every("q"))
+        return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(search, "size int, cell int, query_id bigint, vec_id bigint, score bigint")
+
+    def best(found: DataFrame) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    found = best(compare(sizes[0].select("size", "a", F.col("a").alias("b"))))
+    if max(map(len, centres.values()), default=0) > 1:
+        found = stored(found, "products-in-cells")
+        # The worst k-th score of a cell's queries, if all of them have k products already.
+        full = found.where(F.col("rank") == k).groupBy("size", "cell").agg(F.min("score").alias("worst"), F.count("*").alias("full"))
+        asked = queries.groupBy("size", "cell").count()
+        worst = {(r["size"], r["cell"]): r["worst"] for r in full.join(asked, ["size", "cell"]).where("full = count").collect()}
+        others = placed.sparkSession.createDataFrame(promising_cells(placed, centres, worst), "size int, a int, b int")
+        found = best(found.drop("rank").unionByName(compare(others)))
+    return found.select("query_id", "rank", "vec_id", "score")

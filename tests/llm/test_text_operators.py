@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from songstar.llm.bpe_codec import ChunkCodec, encoding_digests
-from songstar.llm.cover_tree_search import top_products
+from songstar.llm.cover_tree_search import in_cells, promising_cells, top_products
 from songstar.llm.credential_links import find_secrets
 from songstar.llm.decontamination import find_leaks, remove_leaks
 from songstar.llm.language_id import fit_language_model, identify_languages
@@ -180,3 +180,28 @@ def test_addresses_with_very_long_numbers(spark):
 def test_a_repeated_word_counts_once_in_a_sentence():
     model = ToxicityModel(0.01, {"mild": 3.0})
     assert model.score("so mild day") == model.score("so mild mild MILD day") < model.score("so mild day. mild")
+
+
+def test_search_leaves_out_cells_that_cannot_help(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(12, 8)) * 40
+    vectors = np.concatenate([c + rng.normal(size=(80, 8)) for c in centres]).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(2000, [1.0, 2.0]), (2010, [2.0, 2.0]), (2020, []), (2020, None), (5, vectors[5].tolist())]
+    docs = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>").repartition(4)
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_products(docs, F.col("vec_id") % 10 == 0, query_block=8, block=50).collect()}
+    whole = [(i, [int(np.floor(float(x) * 256)) for x in v]) for i, v in rows if v]
+    expected = {}
+    for q, own in whole:
+        if q % 10 == 0:
+            scores = sorted((-sum(a * b for a, b in zip(own, v)), i) for i, v in whole if i != q and len(v) == len(own))
+            expected |= {(q, k): (i, -s) for k, (s, i) in enumerate(scores[:5], 1)}
+    assert found == expected
+
+    placed, cells = in_cells(docs.where("vec_id < 1000").selectExpr("vec_id", "vec_id % 10 = 0 AS is_query", "transform(embedding, x -> double(x)) AS v", "8 AS size"), 12)
+    every = promising_cells(placed, cells, {})
+    worst = {(8, c): 500 for c in range(12)}
+    assert len(promising_cells(placed, cells, worst)) < 0.7 * len(every)
+
+
+def test_search_in_an_empty_table(spark):
+    assert top_products(spark.createDataFrame([], "vec_id bigint, embedding array<float>"), F.col("vec_id") > 0).collect() == []
