@@ -278,6 +278,26 @@ def listener_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.listener_retention(read_play_log(spark, sf_dir))
 
 
+# DuckDB SQL over the input tables stating the result of peak_concurrent_plays().
+MOST_PLAYS_AT_ONCE_PER_HOUR_SQL = """
+WITH plays AS (
+  SELECT ts, ts + CAST(ceil(CAST(length AS DECIMAL(30,10)) * 1000) AS BIGINT) AS stop
+  FROM (SELECT DISTINCT * EXCLUDE (source_file, line_no) FROM play_log)
+  WHERE page = 'NextSong' AND ts IS NOT NULL AND length > 0 AND isfinite(length)),
+moments AS (
+  SELECT DISTINCT ts AS moment FROM plays
+  UNION SELECT unnest(range(ts - ts % 3600000, stop, 3600000)) FROM plays),
+counts AS (SELECT moment, count(*) AS n FROM moments JOIN plays ON ts <= moment AND moment < stop GROUP BY moment)
+SELECT make_timestamp((moment - moment % 3600000) * 1000) AS hour_start, max(n) AS peak, make_timestamp(arg_max(moment, n * 10000000000000 - moment) * 1000) AS peak_at
+FROM counts GROUP BY 1
+"""
+
+
+def peak_concurrent_plays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The most songs that were playing at once in each clock hour, and when."""
+    return reports.peak_concurrent_plays(read_play_log(spark, sf_dir))
+
+
 # DuckDB SQL over the input tables stating the result of songs_heard_together().
 SONGS_SHARING_MOST_SESSIONS_SQL = """
 WITH heard AS (

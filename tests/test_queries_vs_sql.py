@@ -24,6 +24,7 @@ CASES = [
     (q.session_summary, q.SESSION_SUMMARY_SQL),
     (q.user_level_changes, q.USER_LEVEL_CHANGES_SQL),
     (q.listener_retention, q.WEEKLY_LISTENER_RETENTION_SQL),
+    (q.peak_concurrent_plays, q.MOST_PLAYS_AT_ONCE_PER_HOUR_SQL),
     (q.songs_heard_together, q.SONGS_SHARING_MOST_SESSIONS_SQL),
     (q.users_history, q.USER_VALIDITY_PERIODS_SQL),
     (q.users_first_seen, q.USERS_FIRST_PLAY_SQL),
