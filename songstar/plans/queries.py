@@ -25,17 +25,20 @@ from songstar.operators.events import ARRIVAL_ORDER, distinct_events, file_date,
 from songstar.operators.facts import play_rows, songplays_hashed, warehouse_fact_rows
 from songstar.operators.matching import exact_number_key, match_first_song, unmatched_rounded
 from songstar.operators.numbering import number_in_order
+from songstar.operators.recommendations import count_hits, most_heard, rank_new_songs, split_plays, top_songs
+from songstar.operators.same_songs import merged_songs, same_song_records
 from songstar.operators.staging import events_from_staging, stage_events, stage_songs
 from songstar.plans import lake, landing, lookups, pipeline, relational, staging, warehouse
+from songstar.plans.erasure import erase_closed_accounts, publish_listening
 from songstar.plans.release import publish_star
 from songstar.schemas import (
     EVENT_STAGING_TYPES, HASHED_SONGPLAYS_DDL, SONG_PLAYLIST_SESSION_DDL, SONG_SESSION_DDL, SONGPLAY_COLUMNS,
-    STAGING_EVENTS_DDL, STAGING_SONGS_DDL, USER_SONG_DDL, USERS_DDL,
+    SONGS_DDL, STAGING_EVENTS_DDL, STAGING_SONGS_DDL, USER_SONG_DDL, USERS_DDL,
 )
 from songstar.session import join_path, new_run_dir
 from songstar.sinks import releases
 from songstar.sinks import tables as tb
-from songstar.sinks.files import read_quoted_csv, text_columns, write_parquet_new, write_quoted_csv
+from songstar.sinks.files import read_quoted_csv, stored, text_columns, write_parquet_new, write_quoted_csv
 from songstar.sinks.parts import create_parted_table, read_parted_table, upsert_parted_table
 from songstar.sources import csv_lines as csv
 from songstar.sources import json_lines as js
@@ -871,6 +874,48 @@ def conflicting_song_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.conflicting_song_records(read_song_catalog(spark, sf_dir))
 
 
+def merge_catalog_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first record of the song that each catalog record describes; stores a songs table with one row per song."""
+    root, ns = _run(spark, "merge_songs")
+    catalog = read_song_catalog(spark, sf_dir)
+    groups = stored(same_song_records(catalog), "song-groups")
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
+    tb.create_table(spark, f"{ns}.songs", SONGS_DDL, join_path(root, "songs"))
+    tb.replace_rows(spark, f"{ns}.songs", merged_songs(catalog, groups))
+    return groups
+
+
+def recommend_songs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ten new songs for every listener, learned from all but the last week; stores how many were then played."""
+    known, played = split_plays(read_play_log(spark, sf_dir))
+    ranked = stored(rank_new_songs(known), "ranked-songs")
+    hits = [(method, count_hits(songs, played)) for method, songs in (("recommended", top_songs(ranked)), ("most heard", most_heard(ranked)))]
+    report = new_run_dir(spark, "recommendation-report")
+    write_parquet_new(spark.createDataFrame(hits, "method string, hits bigint"), report)
+    logging.getLogger(__name__).info("songs played in the last week: %s, also in %s", hits, report)
+    return top_songs(ranked)
+
+
+# DuckDB SQL over the input tables stating the result of erase_cancelled_listeners().
+LOG_WITHOUT_CLOSED_ACCOUNTS_SQL = """
+WITH gone AS (SELECT DISTINCT TRY_CAST(userId AS INT) AS u FROM play_log WHERE page = 'Cancellation Confirmation' AND TRY_CAST(userId AS INT) IS NOT NULL),
+  sessions AS (SELECT DISTINCT sessionId FROM play_log WHERE TRY_CAST(userId AS INT) IN (SELECT u FROM gone) AND sessionId IS NOT NULL)
+SELECT * FROM play_log WHERE CASE WHEN TRY_CAST(userId AS INT) IS NULL
+  THEN sessionId IS NULL OR sessionId NOT IN (SELECT sessionId FROM sessions) ELSE TRY_CAST(userId AS INT) NOT IN (SELECT u FROM gone) END
+"""
+
+
+def erase_cancelled_listeners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored activity log after listeners who closed their account were deleted from it and from the star."""
+    root, ns = _run(spark, "erasure")
+    tb.create_namespace(spark, ns, join_path(root, "_catalog"))
+    name = f"{ns}.listening"
+    releases.create_release(spark, name, join_path(root, "listening"))
+    publish_listening(spark, read_song_catalog(spark, sf_dir), read_play_log(spark, sf_dir), name, 1)
+    erase_closed_accounts(spark, name, 2)
+    return releases.read_release(spark, name)["log"]
+
+
 # --- dimension loads --------------------------------------------------------
 
 def _plays_until(log: DataFrame, last_date: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from songstar.session import shuffle_partitions
+from songstar.session import new_run_dir, shuffle_partitions
 
 # Quoted CSV dialect of the play extract: every field in double quotes, a
 # quote inside doubled, spaces kept. A never-occurring NULL marker keeps ''
@@ -45,6 +45,13 @@ def write_parquet_new(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write the rows below the shared work folder and read them back, so that lost executors cost no earlier step."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def write_parquet_partitioned(
     df: DataFrame, path: str, columns: Sequence[str], mode: str = "errorifexists",
     num_tasks: int | None = None, id_column: str | None = None,

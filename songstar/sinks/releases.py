@@ -9,7 +9,7 @@ the very end, so readers see the tables of one run only, during a run and after
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -36,12 +36,12 @@ def write_checked(rows: DataFrame, folder: str, checks: Mapping[tuple[str, str],
 
 def publish(
     spark: SparkSession, name: str, run: int, tables: Mapping[str, DataFrame | Callable[[Mapping[str, DataFrame]], DataFrame]],
-    required: Mapping[str, list[str]] | None = None,
+    required: Mapping[str, list[str]] | None = None, may_be_empty: Collection[str] = (), keep_others: bool = False,
 ) -> list[tuple[str, str, str, int]]:
     """Write all tables and make them the current release.
 
-    A table may be given as a function of the tables written before it. If a table is
-    empty, or holds a NULL in one of its ``required`` columns, the run fails with a
+    A table may be given as a function of the tables written before it. With ``keep_others``, tables
+    of the release before that are not given stay part of it. If a table is empty (unless it ``may_be_empty``), or holds a NULL in one of its ``required`` columns, the run fails with a
     QualityError that names it, and the release stays as it was. Returns the checks as rows of
     (table_name, check_name, column_name, value), the row count among them.
     """
@@ -58,12 +58,14 @@ def publish(
         if table not in written:
             write(table, rows(written))
     for table in tables:
-        if not found[table]["row_count", ""]:
+        if not found[table]["row_count", ""] and table not in may_be_empty:
             raise QualityError(f"table {table} of run {run} is empty")
         for (check, column), rows in found[table].items():
             if check == "not_null" and rows:
                 raise QualityError(f"table {table} of run {run} has {rows} NULLs in {column}")
     listed = [(t, run, join_path(root, t), found[t]["row_count", ""]) for t in tables]
+    if keep_others:
+        listed += [tuple(r) for r in spark.table(name).collect() if r["table_name"] not in tables]
     replace_rows(spark, name, spark.createDataFrame(listed, RELEASE_DDL))
     return [(t, *check, value) for t in tables for check, value in found[t].items()]
 

@@ -53,6 +53,7 @@ CASES = [
     (q.load_relational_star, q.RELATIONAL_SONGPLAYS_SQL),
     (q.unmatched_song_plays, q.UNMATCHED_PLAYS_PER_SONG_SQL),
     (q.conflicting_song_records, q.CONFLICTING_SONG_RECORDS_SQL),
+    (q.erase_cancelled_listeners, q.LOG_WITHOUT_CLOSED_ACCOUNTS_SQL),
 ]
 
 
