@@ -26,7 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from songstar.llm.storage import sized, stored
+from songstar.llm.storage import sized
+from songstar.sinks.files import stored
 
 MIN_NEAR_WORDS = 5
 

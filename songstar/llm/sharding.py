@@ -23,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from songstar.llm.storage import sized, stored
+from songstar.llm.storage import sized
+from songstar.sinks.files import stored
 
 KEY_BITS, COPY_BITS, CELL_BITS = 62, 22, 12
 #: Documents numbered in one task, on average.

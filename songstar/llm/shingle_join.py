@@ -23,10 +23,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from songstar.llm.components import connected_components
 from songstar.llm.signature_tree import SignatureTree
-from songstar.llm.storage import sized, stored, without_documents
+from songstar.llm.storage import sized, without_documents
 from songstar.llm.word_hashes import mixed, shingle_sets
+from songstar.operators.components import connected_components
+from songstar.sinks.files import stored
 
 #: A shingle counts as frequent if it is in more than one of so many documents of some batch.
 FREQUENT = 200

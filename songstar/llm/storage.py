@@ -1,23 +1,16 @@
-"""Intermediate tables in the shared folder, and joins that know the size of their smaller side."""
+"""Joins that know the size of their smaller side."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from songstar.session import new_run_dir
+from songstar.sinks.files import stored
 
 #: Tables of up to so many narrow rows (about 16 MB) are sent to every executor.
 SMALL_ROWS = 500_000
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write the rows below the shared work folder and read them back, so that lost executors cost no earlier step."""
-    path = new_run_dir(rows.sparkSession, name)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def sized(rows: DataFrame) -> DataFrame:
     """A stored table of a few narrow columns, marked for broadcast only if its row count allows it."""
     return F.broadcast(rows) if rows.count() <= SMALL_ROWS else rows
