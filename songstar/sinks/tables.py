@@ -124,17 +124,22 @@ def insert_if_absent(
 
 def save_bucketed(
     df: DataFrame, name: str, key: Sequence[str], sort_by: Sequence[str] = (),
-    location: str | None = None, mode: str = "errorifexists", buckets: int | None = None,
+    location: str | None = None, mode: str = "errorifexists", buckets: int | None = None, find_by: Sequence[str] = (),
 ) -> None:
     """Save a table bucketed on ``key`` and sorted within buckets.
 
     Two tables bucketed the same way on their join key join without a
     shuffle, and a filter on the key reads one bucket. ``buckets`` defaults
-    to ``spark.sql.shuffle.partitions``, which is sized to the data.
+    to ``spark.sql.shuffle.partitions``, which is sized to the data. The columns
+    ``find_by`` get Bloom filters, sized to their values: a lookup of a value that is not there reads no rows.
     """
     writer = df.write.mode(mode).format("parquet").bucketBy(buckets or shuffle_partitions(df.sparkSession), *key)
     if sort_by:
         writer = writer.sortBy(*sort_by)
+    if find_by:
+        writer = writer.option("parquet.bloom.filter.adaptive.enabled", "true")
+    for column in find_by:
+        writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
     if location:
         writer = writer.option("path", location)
     writer.saveAsTable(name)
