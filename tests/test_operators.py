@@ -118,3 +118,13 @@ def test_level_changes_of_many_untimed_plays_follow_files_and_lines(spark):
     rows = [_event(f, i, level=lv, ts=None) for f, levels in (("b", ["paid", "free"]), ("a", ["free", "paid", "paid"]), ("c", ["free"]))
             for i, lv in enumerate(levels)]
     assert [tuple(r) for r in user_level_changes(spark.createDataFrame(rows, LOG)).collect()] == [(10, "free", "free", 2)]
+
+
+def test_events_without_a_copy_are_not_sorted(spark):
+    """Only rows that may have a copy reach the grouping on all event columns."""
+    row = ("f", 0, *[None] * (len(LOG.split(",")) - 2))
+    found = distinct_events(spark.createDataFrame([row, ("f", 1, *row[2:]), ("e", 5, *row[2:])], LOG))
+    assert [tuple(r)[:2] for r in found.select("source_file", "line_no").collect()] == [("e", 5)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = plan[plan.rindex("min(struct("):]
+    assert "LeftSemi" in grouped
