@@ -41,3 +41,11 @@ def test_each_listener_gets_new_songs(spark):
 def test_no_plays(spark):
     known, played = split_plays(spark.createDataFrame([], SCHEMA))
     assert top_songs(rank_new_songs(known)).count() == 0 and played.count() == 0
+
+
+def test_reading_recommendations_ranks_nothing_again(spark):
+    """Candidates are ranked once and stored by place, so that neither list sorts them a second time."""
+    plays = [("NextSong", f"s{i % 7 + user}", "a", i * DAY, str(user)) for i in range(20) for user in range(5)]  # made up
+    ranked = rank_new_songs(split_plays(spark.createDataFrame(plays, SCHEMA))[0])
+    for listed in (top_songs(ranked), most_heard(ranked)):
+        assert listed.count() and "Window" not in listed._jdf.queryExecution().optimizedPlan().toString()
